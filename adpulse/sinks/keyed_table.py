@@ -1,0 +1,118 @@
+"""A durable keyed table on plain Parquet, updated one bucket at a time.
+
+Rows live in ``bucket=<pmod(xxhash64(keys), buckets)>`` folders. An update reads only the
+buckets its new rows touch, combines old and new rows there, stages the result in the shared
+checkpoint folder (so the job never overwrites the files it is reading), and replaces exactly
+those buckets with Spark's dynamic partition overwrite. Untouched buckets are never rewritten.
+
+Besides data rows (``_kind = 'row'``) a bucket may hold ledger rows (``_kind = 'ledger'``,
+``_ledger_id``) recording which inputs were already applied to its keys. They are written in
+the same bucket folder as the rows they describe, so a rerun, or a replayed micro-batch, sees
+exactly what was applied and can skip it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from adpulse.settings import fresh_folder
+
+ROW = "row"
+LEDGER = "ledger"
+BUCKET = "bucket"
+
+
+class KeyedTable:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: list[str],
+        schema: T.StructType,
+        buckets: int = 64,
+    ):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = keys
+        self.schema = schema
+        self.buckets = buckets
+
+    # -- layout -------------------------------------------------------------------------------
+    def _stored_schema(self) -> T.StructType:
+        fields = list(self.schema.fields) + [
+            T.StructField("_kind", T.StringType(), False),
+            T.StructField("_ledger_id", T.LongType(), True),
+            T.StructField(BUCKET, T.IntegerType(), False),
+        ]
+        return T.StructType(fields)
+
+    def bucket_of(self) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def exists(self) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        return p.getFileSystem(conf).exists(p)
+
+    def _stored(self, buckets: list[int] | None = None) -> DataFrame:
+        if not self.exists():
+            return self.spark.createDataFrame([], self._stored_schema())
+        df = self.spark.read.schema(self._stored_schema()).parquet(self.path)
+        return df if buckets is None else df.where(F.col(BUCKET).isin(buckets))
+
+    def content(self) -> DataFrame:
+        """The table's rows."""
+        return self._stored().where(F.col("_kind") == ROW).select(*self.schema.fieldNames())
+
+    # -- update -------------------------------------------------------------------------------
+    def update(
+        self,
+        new: DataFrame,
+        combine: Callable[[DataFrame, DataFrame, DataFrame], tuple[DataFrame, DataFrame | None]],
+    ) -> None:
+        """Apply ``new`` rows to the buckets they touch.
+
+        ``combine(old_rows, old_ledger, new)`` returns the bucket's complete new rows, and the
+        complete new ledger (``keys + _ledger_id``) or None; it only sees touched buckets.
+        """
+        new = new.withColumn(BUCKET, self.bucket_of())
+        touched = sorted(r[BUCKET] for r in new.select(BUCKET).distinct().collect())
+        if not touched:
+            return
+        stored = self._stored(touched)
+        old_rows = stored.where(F.col("_kind") == ROW).select(*self.schema.fieldNames())
+        old_ledger = stored.where(F.col("_kind") == LEDGER).select(*self.keys, "_ledger_id")
+        rows, ledger = combine(old_rows, old_ledger, new.drop(BUCKET))
+        out = rows.select(
+            *[F.col(f.name).cast(f.dataType) for f in self.schema.fields],
+            F.lit(ROW).alias("_kind"),
+            F.lit(None).cast("bigint").alias("_ledger_id"),
+        )
+        if ledger is not None:
+            ledger_rows = ledger.select(
+                *[
+                    F.col(f.name).cast(f.dataType) if f.name in self.keys
+                    else F.lit(None).cast(f.dataType).alias(f.name)
+                    for f in self.schema.fields
+                ],
+                F.lit(LEDGER).alias("_kind"),
+                F.col("_ledger_id").cast("bigint"),
+            )
+            out = out.unionByName(ledger_rows)
+        out = out.withColumn(BUCKET, self.bucket_of())
+        # Stage first: the new buckets are computed from the files they replace.
+        staging = fresh_folder(self.spark, "staging")
+        out.write.partitionBy(BUCKET).parquet(staging)
+        staged = self.spark.read.schema(self._stored_schema()).parquet(staging)
+        (
+            staged.repartition(BUCKET)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(self.path)
+        )

@@ -1,0 +1,138 @@
+"""Count windows on a stream, per ad, with the open window carried in Spark's state store.
+
+Spark has no count window and rejects ``row_number`` on a stream, so each ad's open window
+lives in ``applyInPandasWithState`` state: ``(window_no, n, units, max_ts, last_seq)``. Scores
+arrive as whole 1e-9 units (exact, as the batch decimal sum), so a window's total is an int64
+sum. A micro-batch may close no window or many: the ad's new rows are sorted by ``seq`` and
+cut at ``N - n``, then every ``N`` rows. The category of a window is that of its closing row,
+so it needs no state.
+"""
+
+from __future__ import annotations
+
+import sys
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
+
+from adpulse.functions.scores import SCORE_SUM_TYPE, live_score, score_units, units_to_score_sum
+
+STATE_SCHEMA = "window_no long, n long, units long, max_ts long, last_seq long"
+OUTPUT_SCHEMA = (
+    "ad_id string, window_no long, last_seq long, max_ts_ms long, category string, "
+    "units long, n long"
+)
+_NO_TS = np.iinfo(np.int64).min
+_NO_SEQ = np.iinfo(np.int64).min
+
+# Ship this module's functions to Python workers by value, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def close_windows(
+    size: int,
+    state_row: tuple[int, int, int, int, int] | None,
+    batch: pd.DataFrame,
+    drop_replayed: bool,
+) -> tuple[list[tuple], tuple[int, int, int, int, int]]:
+    """Advance one ad's open window over a batch of its rows; return closed windows and state.
+
+    ``batch`` holds ``seq, ts_ms, category, units``. With ``drop_replayed`` rows at or below
+    the last counted ``seq`` (and repeats within the batch) are taken as copies and skipped.
+    """
+    window_no, n, units, max_ts, last_seq = state_row or (0, 0, 0, _NO_TS, _NO_SEQ)
+    batch = batch.sort_values("seq", kind="stable")
+    if drop_replayed:
+        batch = batch[batch["seq"] > last_seq].drop_duplicates("seq")
+    m = len(batch)
+    if m == 0:
+        return [], (window_no, n, units, max_ts, last_seq)
+    seqs = batch["seq"].to_numpy(dtype=np.int64)
+    u = batch["units"].to_numpy(dtype=np.int64)
+    ts_raw = batch["ts_ms"].to_numpy(dtype=np.float64, na_value=np.nan)
+    ts = np.where(np.isnan(ts_raw), np.float64(_NO_TS), ts_raw)
+    cats = batch["category"].to_numpy(dtype=object)
+
+    closed: list[tuple] = []
+    start = 0
+    need = size - n
+    while m - start >= need:
+        end = start + need  # exclusive
+        seg_units = int(u[start:end].sum(dtype=np.int64)) + units
+        seg_max = max(max_ts, int(ts[start:end].max()))
+        closed.append((window_no, int(seqs[end - 1]), seg_max, cats[end - 1], seg_units))
+        window_no += 1
+        n, units, max_ts = 0, 0, _NO_TS
+        start = end
+        need = size
+    if start < m:
+        n += m - start
+        units += int(u[start:].sum(dtype=np.int64))
+        max_ts = max(max_ts, int(ts[start:].max()))
+    return closed, (window_no, n, units, max_ts, int(seqs[-1]))
+
+
+def _state_fn(size: int, drop_replayed: bool):
+    def step(
+        key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(pdfs), ignore_index=True)
+        current = tuple(int(v) for v in state.get) if state.exists else None
+        closed, new_state = close_windows(size, current, batch, drop_replayed)
+        state.update(new_state)
+        if closed:
+            ad = key[0]
+            yield pd.DataFrame(
+                {
+                    "ad_id": [ad] * len(closed),
+                    "window_no": [c[0] for c in closed],
+                    "last_seq": [c[1] for c in closed],
+                    "max_ts_ms": [max(c[2], 0) for c in closed],
+                    "category": [c[3] for c in closed],
+                    "units": [c[4] for c in closed],
+                    "n": [size] * len(closed),
+                }
+            )
+
+    return step
+
+
+def stream_window_summaries(
+    scored: DataFrame, size: int, drop_replayed: bool = False
+) -> DataFrame:
+    """Closed-window summaries of a stream of ``seq, ad_id, ts_ms, category, watched_pct``.
+
+    Emits each window once, when its N-th event arrives (append mode). Windows follow arrival:
+    they equal the batch windows when each ad's ``seq`` rises from one micro-batch to the next.
+    """
+    rows = scored.select(
+        "seq",
+        "ad_id",
+        "ts_ms",
+        "category",
+        score_units(live_score(F.col("watched_pct"))).alias("units"),
+    )
+    closed = rows.groupBy("ad_id").applyInPandasWithState(
+        _state_fn(size, drop_replayed),
+        OUTPUT_SCHEMA,
+        STATE_SCHEMA,
+        "append",
+        "NoTimeout",
+    )
+    score_sum = units_to_score_sum(F.col("units"))
+    return closed.select(
+        "ad_id",
+        "window_no",
+        "last_seq",
+        "max_ts_ms",
+        "category",
+        score_sum.alias("score_sum"),
+        "n",
+        (score_sum.cast("double") / F.col("n")).alias("avg_score"),
+    ).withColumn("score_sum", F.col("score_sum").cast(SCORE_SUM_TYPE))
