@@ -13,13 +13,26 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(conf).getFileStatus(p).isDirectory()
+
+
 def stream_table(
     spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The Parquet files of table ``name`` as a file stream (new files arrive as new data)."""
-    schema = read_table(spark, tables_dir, name).schema
+    """The Parquet files of table ``name`` as a file stream (new files arrive as new data).
+
+    A table stored as a single file is streamed from its folder with a file-name filter, since
+    a file stream source watches folders.
+    """
     path = table_path(tables_dir, name)
+    schema = spark.read.parquet(path).schema
     reader = spark.readStream.format("parquet").schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(path)
+    if is_directory(spark, path):
+        return reader.load(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").load(tables_dir.rstrip("/"))
