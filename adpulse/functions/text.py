@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 _DAY_MS = 86_400_000
 
@@ -35,7 +36,7 @@ def _plain_shortest(x: float | None) -> str | None:
     return text
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _shortest_double_text(values: pd.Series) -> pd.Series:
     return values.map(_plain_shortest)
 

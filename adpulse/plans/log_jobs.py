@@ -212,3 +212,13 @@ def threshold_flips_job(
     return fm.threshold_flips(
         events, size, threshold=threshold, split_rows=split_rows, max_split_keys=max_split_keys
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+
+LOG_THROUGHPUT_SQL = """
+SELECT "partition", make_timestamp(epoch_us("timestamp") // 60000000 * 60000000) AS minute,
+       count(*) AS records, CAST(sum(coalesce(octet_length(value), 0)) AS BIGINT) AS value_bytes,
+       count(*) / 60.0 AS events_per_second
+FROM ad_log GROUP BY ALL
+"""

@@ -97,3 +97,54 @@ def upsert_profile_store_job(
     store = profile_store(spark, store_dir or fresh_folder(spark, "profile_store"), buckets)
     merge_into_profile_store(store, _partials(spark, tables_dir))
     return store.content()
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+
+_PARTIALS = "SELECT DISTINCT partial_id, ad_id, window_start, max_ts_ms, entries FROM profile_partials"
+
+
+def _merge_sql(keys: list[str]) -> str:
+    k = ", ".join(keys)
+    on = " AND ".join(f"h.{c} IS NOT DISTINCT FROM c.{c}" for c in keys)
+    return f"""
+WITH p AS ({_PARTIALS}),
+heads AS (SELECT {k}, max(max_ts_ms) AS max_ts_ms, count(*) AS partials FROM p GROUP BY {k}),
+e AS (SELECT {k}, unnest(entries) AS x FROM p),
+c AS (SELECT {k}, x.category AS category, min(x.first_seq) AS first_seq,
+             sum(x.score_sum) AS score_sum, sum(x.n) AS n
+      FROM e GROUP BY {k}, x.category)
+SELECT {", ".join("h." + c for c in keys)}, any_value(h.max_ts_ms) AS max_ts_ms,
+       coalesce(list(struct_pack(first_seq := c.first_seq, category := c.category,
+                                 score_sum := CAST(c.score_sum AS BIGINT), n := CAST(c.n AS BIGINT))
+                     ORDER BY c.first_seq, c.category) FILTER (WHERE c.n IS NOT NULL),
+                []) AS entries,
+       any_value(h.partials) AS partials
+FROM heads h LEFT JOIN c ON {on}
+GROUP BY {", ".join("h." + c for c in keys)}
+"""
+
+
+MERGE_PROFILES_SQL = _merge_sql(["ad_id"])
+MERGE_WINDOW_PARTIALS_SQL = _merge_sql(["ad_id", "window_start"])
+
+MERGE_AND_EXPLODE_PROFILES_SQL = f"""
+SELECT ad_id, e.category AS category, max_ts_ms, e.first_seq AS first_seq,
+       e.score_sum AS score_sum, e.n AS n
+FROM (SELECT ad_id, max_ts_ms, unnest(entries) AS e FROM ({MERGE_PROFILES_SQL}))
+"""
+
+EXPLODE_PROFILES_SQL = f"""
+SELECT DISTINCT partial_id, ad_id, max_ts_ms, e.category AS category, e.score_sum AS score_sum,
+       e.n AS n
+FROM (SELECT partial_id, ad_id, max_ts_ms, unnest(entries) AS e FROM ({_PARTIALS}))
+"""
+
+FORMAT_PROFILES_SQL = f"""
+SELECT partial_id, ad_id,
+       '[' || array_to_string(list_transform(list_sort(entries), lambda x: CAST(x.n AS VARCHAR)), ', ')
+       || '] ['
+       || array_to_string(list_transform(list_sort(entries), lambda x: coalesce(x.category, 'null')), ', ')
+       || ']' AS text
+FROM ({_PARTIALS})
+"""

@@ -59,3 +59,51 @@ def rollup_summaries_by_ad_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def latency_percentiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return qa.latency_percentiles(_summaries(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+
+_SUMMARIES = "SELECT DISTINCT * FROM window_summaries"
+
+FILTER_ENGAGED_SQL = f"""
+SELECT last_seq, ad_id, window_no, category, max_ts_ms, score_sum, n, score_sum / n AS avg_score
+FROM ({_SUMMARIES}) WHERE score_sum / n > 0.05
+"""
+
+LATENCY_REPORT_SQL = f"""
+SELECT {AS_OF_MS} - max_ts_ms AS latency_ms, category, score_sum / n AS avg_score,
+       strftime(make_timestamp({AS_OF_MS} * 1000), '%H:%M:%S') AS emitted_at
+FROM ({_SUMMARIES})
+"""
+
+WRITE_REPORT_SQL = f"""
+SELECT '(' || CAST({AS_OF_MS} - max_ts_ms AS VARCHAR) || ',' || category || ','
+       || CAST(score_sum / n AS VARCHAR) || ','
+       || strftime(make_timestamp({AS_OF_MS} * 1000), '%H:%M:%S') || ')' AS line
+FROM ({_SUMMARIES}) WHERE score_sum / n > 0.05
+"""
+
+ROLLUP_SUMMARIES_SQL = f"""
+SELECT category, max(max_ts_ms) AS max_ts_ms, arg_min_null(ad_id, last_seq) AS ad_id,
+       sum(score_sum) AS score_sum, CAST(sum(n) AS BIGINT) AS n, count(*) AS windows
+FROM ({_SUMMARIES}) GROUP BY category
+"""
+
+ROLLUP_SUMMARIES_BY_AD_SQL = f"""
+SELECT ad_id, max(max_ts_ms) AS max_ts_ms, arg_min_null(category, last_seq) AS category,
+       sum(score_sum) AS score_sum, CAST(sum(n) AS BIGINT) AS n, count(*) AS windows,
+       sum(score_sum) / sum(n) AS avg_score
+FROM ({_SUMMARIES}) GROUP BY ad_id
+"""
+
+RUNNING_ROLLUP_SUMMARIES_SQL = f"""
+SELECT last_seq, category,
+       max(max_ts_ms) OVER w AS max_ts_ms,
+       first_value(ad_id) OVER w AS ad_id,
+       sum(score_sum) OVER w AS score_sum,
+       CAST(sum(n) OVER w AS BIGINT) AS n,
+       count(*) OVER w AS windows
+FROM ({_SUMMARIES})
+WINDOW w AS (PARTITION BY category ORDER BY last_seq
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
