@@ -93,3 +93,24 @@ def with_parsed_line(df: DataFrame, line_col: str) -> DataFrame:
         }
     )
     return parsed.drop("_fields", "_nf", "_ts_text", "_w_text", "_ts", "_w")
+
+
+def _rows_where(parsed: DataFrame, cols: list, keep: Column) -> DataFrame:
+    """Keep rows where ``keep`` holds, projecting ``cols``.
+
+    Written as a generator over a one-element array rather than a filter: a filter would be
+    pushed below the parsing projections and would re-evaluate the whole parse inside its
+    condition, once per reference. The generator reads each parsed field once.
+    """
+    fields = [F.col(c) if isinstance(c, str) else c for c in cols]
+    return parsed.select(F.inline(F.when(keep, F.array(F.struct(*fields)))))
+
+
+def parsed_rows(parsed: DataFrame, cols: list) -> DataFrame:
+    """The well-formed rows of :func:`with_parsed_line` output, as ``cols``."""
+    return _rows_where(parsed, cols, F.col("parse_error").isNull())
+
+
+def rejected_rows(parsed: DataFrame, cols: list) -> DataFrame:
+    """The malformed rows of :func:`with_parsed_line` output, as ``cols``."""
+    return _rows_where(parsed, cols, F.col("parse_error").isNotNull())

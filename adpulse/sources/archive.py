@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.functions.wire import with_parsed_line
+from adpulse.functions.wire import parsed_rows, with_parsed_line
 
 ARCHIVE_EVENT_COLUMNS = ["seq", "ts_ms", "ad_id", "category", "attr", "watched_pct"]
 
@@ -30,4 +30,4 @@ def parsed_archive(lines: DataFrame) -> DataFrame:
 
 def archive_events(lines: DataFrame) -> DataFrame:
     """Typed events of every well-formed archived line; malformed lines are dropped."""
-    return parsed_archive(lines).where(F.col("parse_error").isNull()).select(*ARCHIVE_EVENT_COLUMNS)
+    return parsed_rows(parsed_archive(lines), ARCHIVE_EVENT_COLUMNS)

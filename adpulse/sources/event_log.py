@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.functions.wire import decode_utf8, with_parsed_line
+from adpulse.functions.wire import decode_utf8, parsed_rows, with_parsed_line
 from adpulse.settings import PARTITION_SLOTS
 
 EVENT_COLUMNS = ["seq", "partition", "offset", "ts_ms", "ad_id", "category", "attr", "watched_pct"]
@@ -67,7 +67,7 @@ def parsed_log(log: DataFrame, extra: list[str] | None = None) -> DataFrame:
 
 def decode_log_events(log: DataFrame) -> DataFrame:
     """Typed events of every well-formed record; malformed records are dropped."""
-    return parsed_log(log).where(F.col("parse_error").isNull()).select(*EVENT_COLUMNS)
+    return parsed_rows(parsed_log(log), EVENT_COLUMNS)
 
 
 def log_offset_range(
