@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions.scores import SCORE_SUM_TYPE, is_click, live_score
-from adpulse.operators.numbering import POSITION, number_within_key
+from adpulse.operators.numbering import KEY_ROWS, POSITION, number_within_key
 from adpulse.settings import (
     DEFAULT_MAX_SPLIT_KEYS,
     DEFAULT_SPLIT_ROWS,
@@ -48,10 +48,15 @@ def exact_and_float_windows(
         "ad_id",
         "seq",
         drop_repeats=True,
+        with_key_rows=True,
         split_rows=split_rows,
         max_split_keys=max_split_keys,
     )
-    with_no = nb.df.withColumn("window_no", F.floor(F.col(POSITION) / F.lit(size)).cast("bigint"))
+    # Only rows of full windows travel to the per-window fold; an ad's open tail never does.
+    closed_rows = F.floor(F.col(KEY_ROWS) / F.lit(size)) * F.lit(size)
+    with_no = nb.df.where(F.col(POSITION) < closed_rows).withColumn(
+        "window_no", F.floor(F.col(POSITION) / F.lit(size)).cast("bigint")
+    )
     windows = with_no.groupBy("ad_id", "window_no").agg(
         F.sum("score").cast(SCORE_SUM_TYPE).alias("score_sum"),
         F.count(F.lit(1)).alias("n"),
