@@ -2,7 +2,7 @@
 
 * live score: a click is 10, a watch its watched fraction, as an exact ``decimal(18,9)`` so that
   sums do not depend on order or partitioning;
-* bucketed (legacy) score: a click is 10, a watch ``floor(5 * watched + 0.5)`` in double
+* bucketed score: a click is 10, a watch ``floor(5 * watched + 0.5)`` in double
   precision, so halves round up and nothing is clipped.
 """
 

@@ -1,4 +1,5 @@
-"""The original job's 32-bit float window arithmetic, to compare with its past output.
+"""Window totals in 32-bit float arithmetic, as earlier runs computed them, to compare with
+their stored output.
 
 Each watched value is rounded to a float, a click scores 10, and the window's scores are added
 one by one in ascending ``seq`` with rounding to float after every addition; the mean is the

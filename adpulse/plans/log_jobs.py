@@ -187,7 +187,7 @@ def backfill_summary_table_job(
     return table.content()
 
 
-def reference_float_summaries_job(
+def float_window_summaries_job(
     spark: SparkSession,
     tables_dir: str,
     size: int = DEFAULT_WINDOW_SIZE,

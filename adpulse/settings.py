@@ -12,7 +12,7 @@ DEFAULT_WINDOW_SIZE = 300_000
 DEFAULT_THRESHOLD = 0.05
 # Score of a click in both scoring schemes.
 CLICK_SCORE = 10
-# The legacy bucketed score rounds 0..1 watched fractions to this many steps.
+# The bucketed score rounds 0..1 watched fractions to this many steps.
 BUCKETS = 5
 # Arrival number of a log record: offset * PARTITION_SLOTS + partition (keeps each partition's order).
 PARTITION_SLOTS = 65536
