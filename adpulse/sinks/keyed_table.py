@@ -80,10 +80,15 @@ class KeyedTable:
         ``combine(old_rows, old_ledger, new)`` returns the bucket's complete new rows, and the
         complete new ledger (``keys + _ledger_id``) or None; it only sees touched buckets.
         """
-        new = new.withColumn(BUCKET, self.bucket_of())
+        # Compute the new rows once: the touched buckets and the merge both read this copy.
+        incoming = fresh_folder(self.spark, "incoming")
+        bucketed = new.withColumn(BUCKET, self.bucket_of())
+        bucketed.write.partitionBy(BUCKET).parquet(incoming)
+        new = self.spark.read.schema(bucketed.schema).parquet(incoming)
         touched = sorted(r[BUCKET] for r in new.select(BUCKET).distinct().collect())
         if not touched:
             return
+        new = new.select(*[F.col(c) for c in new.columns if c != BUCKET], BUCKET)
         stored = self._stored(touched)
         old_rows = stored.where(F.col("_kind") == ROW).select(*self.schema.fieldNames())
         old_ledger = stored.where(F.col("_kind") == LEDGER).select(*self.keys, "_ledger_id")
