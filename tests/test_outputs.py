@@ -54,3 +54,22 @@ def test_write_report_lines_read_back_exactly(spark, data_root, scratch):
     assert lines.count() == engaged.count()
     parsed = lines.select(F.regexp_extract("line", r",([^,]*),[^,]*\)$", 1).cast("double").alias("avg"))
     assert sorted(r.avg for r in parsed.collect()) == sorted(r.avg_score for r in engaged.collect())
+
+
+def test_strict_parse_fails_on_dirt_and_passes_on_clean_lines(spark, data_root, scratch):
+    import os
+
+    import pytest
+
+    from adpulse.plans import archive_jobs as A
+
+    tables = f"{data_root}/sf0.01"
+    with pytest.raises(Exception, match="malformed line"):
+        A.parse_events_strict_job(spark, tables, out_dir=f"{scratch}/failed")
+    assert not os.path.exists(f"{scratch}/failed/_SUCCESS")
+    good = {r.seq for r in A.parse_events_job(spark, tables).collect()}
+    lines = spark.read.parquet(f"{tables}/archive_lines.parquet")
+    clean = f"{scratch}/clean"
+    lines.where(F.col("seq").isin(sorted(good))).write.parquet(f"{clean}/archive_lines.parquet")
+    strict = A.parse_events_strict_job(spark, clean, out_dir=f"{scratch}/ok")
+    assert rows_of_spark(strict) == rows_of_spark(A.parse_events_job(spark, clean))
