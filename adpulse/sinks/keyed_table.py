@@ -83,12 +83,11 @@ class KeyedTable:
         # Compute the new rows once: the touched buckets and the merge both read this copy.
         incoming = fresh_folder(self.spark, "incoming")
         bucketed = new.withColumn(BUCKET, self.bucket_of())
-        bucketed.write.partitionBy(BUCKET).parquet(incoming)
+        bucketed.write.parquet(incoming)
         new = self.spark.read.schema(bucketed.schema).parquet(incoming)
         touched = sorted(r[BUCKET] for r in new.select(BUCKET).distinct().collect())
         if not touched:
             return
-        new = new.select(*[F.col(c) for c in new.columns if c != BUCKET], BUCKET)
         stored = self._stored(touched)
         old_rows = stored.where(F.col("_kind") == ROW).select(*self.schema.fieldNames())
         old_ledger = stored.where(F.col("_kind") == LEDGER).select(*self.keys, "_ledger_id")
@@ -111,12 +110,12 @@ class KeyedTable:
             out = out.unionByName(ledger_rows)
         out = out.withColumn(BUCKET, self.bucket_of())
         # Stage first: the new buckets are computed from the files they replace.
+        # One task per bucket writes its folder once; the staged files are then moved in whole.
         staging = fresh_folder(self.spark, "staging")
-        out.write.partitionBy(BUCKET).parquet(staging)
+        out.repartition(BUCKET).write.partitionBy(BUCKET).parquet(staging)
         staged = self.spark.read.schema(self._stored_schema()).parquet(staging)
         (
-            staged.repartition(BUCKET)
-            .write.mode("overwrite")
+            staged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)
             .parquet(self.path)
