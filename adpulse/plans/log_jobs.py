@@ -11,6 +11,7 @@ from adpulse.operators import float_model as fm
 from adpulse.operators import quality as qa
 from adpulse.operators import reports as rp
 from adpulse.operators import rollups as ru
+from adpulse.operators import trends as tr
 from adpulse.settings import (
     AS_OF_MS,
     DEFAULT_MAX_SPLIT_KEYS,
@@ -214,6 +215,45 @@ def threshold_flips_job(
     )
 
 
+def engagement_trend_job(
+    spark: SparkSession,
+    tables_dir: str,
+    size: int = DEFAULT_WINDOW_SIZE,
+    threshold: float = DEFAULT_THRESHOLD,
+    split_rows: int = DEFAULT_SPLIT_ROWS,
+    max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS,
+) -> DataFrame:
+    """Engaged-window share per category and UTC day of the window's newest event, from the log.
+
+    Follows how engagement moves over the week without fixing one ad or one window.
+    """
+    summaries = _log_summaries(spark, tables_dir, size, split_rows, max_split_keys)
+    return tr.engagement_trend(summaries, threshold)
+
+
+def hot_ad_report_job(
+    spark: SparkSession,
+    tables_dir: str,
+    min_share: float = 0.01,
+    size: int = DEFAULT_WINDOW_SIZE,
+    split_rows: int = DEFAULT_SPLIT_ROWS,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Ads holding at least ``min_share`` of the log's well-formed events, with their closed and
+    open windows and how many arrival ranges the numbering cuts them into.
+
+    Use it to choose ``split_rows`` and the shuffle partition count for a run. The per-ad load
+    table (one row per ad) is written once under ``out_dir``, so the log is scanned once; the
+    grand total is summed from that small table.
+    """
+    out = out_dir or fresh_folder(spark, "hot_ad_report")
+    events = el.decode_log_events(_log(spark, tables_dir))
+    write_parquet(tr.ad_load(events, size, split_rows), f"{out}/ad_load")
+    load = spark.read.parquet(f"{out}/ad_load")
+    total = load.agg(F.sum("events").alias("t")).first()["t"] or 0
+    return tr.hot_ads(load, total, min_share)
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the jobs above.
 
 LOG_THROUGHPUT_SQL = """
