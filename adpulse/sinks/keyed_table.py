@@ -87,6 +87,7 @@ class KeyedTable:
         new = self.spark.read.schema(bucketed.schema).parquet(incoming)
         touched = sorted(r[BUCKET] for r in new.select(BUCKET).distinct().collect())
         if not touched:
+            self._remove(incoming)
             return
         stored = self._stored(touched)
         old_rows = stored.where(F.col("_kind") == ROW).select(*self.schema.fieldNames())
@@ -120,3 +121,12 @@ class KeyedTable:
             .partitionBy(BUCKET)
             .parquet(self.path)
         )
+        # Both scratch folders were made by this call; nothing reads them any more.
+        self._remove(incoming)
+        self._remove(staging)
+
+    def _remove(self, folder: str) -> None:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        p = jvm.org.apache.hadoop.fs.Path(folder)
+        p.getFileSystem(conf).delete(p, True)
