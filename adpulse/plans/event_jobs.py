@@ -110,7 +110,7 @@ def export_ad_profiles_job(
     lines = written.select(
         F.concat(F.coalesce("ad_id", F.lit("")), F.lit("\t"), F.col("text")).alias("line")
     )
-    write_text_lines(lines, f"{out}/profiles", single_file=False)
+    write_text_lines(lines, f"{out}/profiles")
     return written
 
 
