@@ -110,6 +110,11 @@ class KeyedTable:
             )
             out = out.unionByName(ledger_rows)
         out = out.withColumn(BUCKET, self.bucket_of())
+        if not self.exists():
+            # A new table replaces nothing, so its buckets are written in place.
+            out.repartition(BUCKET).write.partitionBy(BUCKET).parquet(self.path)
+            self._remove(incoming)
+            return
         # Stage first: the new buckets are computed from the files they replace.
         # One task per bucket writes its folder once; the staged files are then moved in whole.
         staging = fresh_folder(self.spark, "staging")
