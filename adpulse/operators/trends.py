@@ -1,11 +1,13 @@
-"""Operational views over the count-window pipeline: how engagement moves from day to day, and
-which ads carry so much of the log that they decide how the work spreads."""
+"""Operational views over the engagement pipeline: how engagement moves from day to day, how it
+splits by the events' ``attr`` field, and which ads carry so much of the log that they decide
+how work spreads."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adpulse.functions.scores import is_click, live_score
 from adpulse.settings import DEFAULT_SPLIT_ROWS, DEFAULT_THRESHOLD, DEFAULT_WINDOW_SIZE
 
 TREND_COLUMNS = [
@@ -98,3 +100,23 @@ def hot_ads(load: DataFrame, total_events: int, min_share: float) -> DataFrame:
     return load.withColumn("share", share).where(share >= F.lit(float(min_share))).select(
         *HOT_AD_COLUMNS
     )
+
+
+def attr_engagement(events: DataFrame) -> DataFrame:
+    """Per ``attr`` value and category, over distinct events: events, clicks, watches, the exact
+    live score total and its mean per event.
+
+    ``attr`` is the wire line's fourth field. The format leaves its meaning open; in the event
+    tables it carries viewer-like ids, so this is engagement per viewer and category. The result
+    grows with the number of distinct values and stays distributed. Copies of an event count
+    once. Two partial aggregates, no ordering.
+    """
+    e = events.select("seq", "attr", "category", "watched_pct").distinct()
+    click = is_click(F.col("watched_pct"))
+    out = e.groupBy("attr", "category").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count(F.when(click, True)).alias("clicks"),
+        F.count(F.when(~click, True)).alias("watches"),
+        F.sum(live_score(F.col("watched_pct"))).cast("decimal(38,9)").alias("score_sum"),
+    )
+    return out.withColumn("avg_score", F.col("score_sum").cast("double") / F.col("events"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from adpulse.operators import count_windows as cw
 from adpulse.operators import events as ev
 from adpulse.operators import profiles as pr
+from adpulse.operators import trends as tr
 from adpulse.settings import DEFAULT_MAX_SPLIT_KEYS, DEFAULT_SPLIT_ROWS, DEFAULT_WINDOW_SIZE, fresh_folder
 from adpulse.sinks.files import write_text_lines
 from adpulse.sources.tables import read_table
@@ -114,6 +115,12 @@ def export_ad_profiles_job(
     return written
 
 
+def attr_engagement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Engagement per ``attr`` value (viewer-like ids in the tables) and category over all
+    distinct events."""
+    return tr.attr_engagement(_events(spark, tables_dir))
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the jobs above.
 
 _CLICK = "(watched_pct IS NULL OR watched_pct = -1)"
@@ -230,3 +237,13 @@ WITH p AS ({TIME_WINDOW_PROFILES_SQL})
 SELECT ad_id, window_start, e.category AS category, max_ts_ms, e.score_sum AS score_sum, e.n AS n
 FROM (SELECT ad_id, window_start, max_ts_ms, unnest(entries) AS e FROM p)
 """
+
+ATTR_ENGAGEMENT_SQL = f"""
+SELECT attr, category, count(*) AS events,
+       count(*) FILTER (WHERE {_CLICK}) AS clicks,
+       count(*) FILTER (WHERE NOT {_CLICK}) AS watches,
+       CAST(sum({_LIVE_SCORE}) AS DECIMAL(38,9)) AS score_sum,
+       CAST(CAST(sum({_LIVE_SCORE}) AS DECIMAL(38,9)) AS DOUBLE) / count(*) AS avg_score
+FROM (SELECT DISTINCT seq, attr, category, watched_pct FROM ad_events)
+GROUP BY attr, category
+"""
