@@ -52,3 +52,35 @@ def test_summaries_match_brute_force(spark, rows, size, split):
             for r in cw.summarize_windows(df, size, split_rows=split_rows).collect()
         }
         assert got == want
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    rows=st.lists(EVENT, min_size=0, max_size=30),
+    size=st.integers(1, 4),
+    split=st.integers(1, 6),
+    cuts=st.lists(st.integers(0, 60), max_size=3),
+    resend=st.integers(0, 4),
+)
+def test_stream_batches_match_brute_force(spark, rows, size, split, cuts, resend):
+    """Micro-batches cut by seq, each re-sending copies of the previous batch's last rows."""
+    import tempfile
+
+    from adpulse.streaming.count_window_table import closed_windows, window_batches
+
+    first = {}
+    rows = [first.setdefault(r[0], r) for r in rows]
+    bounds = [-1, *sorted(set(cuts)), 61]
+    batches = [[r for r in rows if lo <= r[0] < hi] for lo, hi in zip(bounds, bounds[1:])]
+    for i in range(1, len(batches)):
+        batches[i] = batches[i] + sorted(batches[i - 1], key=lambda r: r[0])[-resend:] if resend else batches[i]
+    schema = "seq bigint, ad_id string, ts_ms bigint, category string, watched_pct double"
+    work = tempfile.mkdtemp(prefix="adpulse-test-")
+    each = window_batches(work, size, drop_replayed=True, buckets=2, split_rows=split)
+    for batch_id, batch in enumerate(batches):
+        each(spark.createDataFrame(batch, schema).repartition(2), batch_id)
+    got = {
+        (r.ad_id, r.window_no, r.last_seq, r.max_ts_ms, r.category, float(r.score_sum), r.n)
+        for r in closed_windows(spark, work).collect()
+    }
+    assert got == brute_force(rows, size)
