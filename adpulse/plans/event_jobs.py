@@ -19,14 +19,18 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def classify_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct event marked as a click (no watched value, or -1) or a watch."""
     return ev.classify_events(_events(spark, tables_dir))
 
 
 def score_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct event's live score: 10 for a click, the exact watched fraction for a watch."""
     return ev.score_events(_events(spark, tables_dir))
 
 
 def bucket_score_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct event's bucketed score: 10 for a click, else the watched fraction rounded
+    to fifths."""
     return ev.bucket_score_events(_events(spark, tables_dir))
 
 
@@ -37,6 +41,7 @@ def count_windows_job(
     split_rows: int = DEFAULT_SPLIT_ROWS,
     max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS,
 ) -> DataFrame:
+    """Each distinct event's tumbling count window of N within its ad, in seq order."""
     return cw.count_windows(
         _events(spark, tables_dir), size, split_rows=split_rows, max_split_keys=max_split_keys
     )
@@ -49,6 +54,8 @@ def summarize_windows_job(
     split_rows: int = DEFAULT_SPLIT_ROWS,
     max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS,
 ) -> DataFrame:
+    """One summary per full count window of each ad: exact score total, count, newest time,
+    last category."""
     return cw.summarize_windows(
         _events(spark, tables_dir),
         size,
@@ -65,12 +72,15 @@ def open_windows_job(
     split_rows: int = DEFAULT_SPLIT_ROWS,
     max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS,
 ) -> DataFrame:
+    """Per ad: closed windows and what the still-open window holds."""
     return cw.open_windows(
         _events(spark, tables_dir), size, split_rows=split_rows, max_split_keys=max_split_keys
     )
 
 
 def category_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ad's category profile: bucketed score totals and counts per category in first-seen
+    order."""
     return pr.category_profiles(_events(spark, tables_dir))
 
 
@@ -85,12 +95,14 @@ def category_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def time_window_profiles_job(
     spark: SparkSession, tables_dir: str, length_ms: int = pr.DAY_MS
 ) -> DataFrame:
+    """Category profiles per ad and tumbling window of ``length_ms`` (default a day) of event time."""
     return pr.time_window_profiles(_events(spark, tables_dir), length_ms)
 
 
 def windowed_category_rows_job(
     spark: SparkSession, tables_dir: str, length_ms: int = pr.DAY_MS
 ) -> DataFrame:
+    """Per-ad time-window profiles (default a day) flattened to one row per category."""
     profiles = pr.time_window_profiles(_events(spark, tables_dir), length_ms)
     return pr.explode_profiles(profiles, ["ad_id", "window_start"]).select(
         "ad_id", "window_start", "category", "max_ts_ms", "score_sum", "n"

@@ -31,10 +31,12 @@ def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_event_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every log record as a text line with its arrival number (invalid UTF-8 repaired)."""
     return el.event_log_lines(_log(spark, tables_dir))
 
 
 def decode_log_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed events of every well-formed log record, with arrival number, partition and offset."""
     return el.decode_log_events(_log(spark, tables_dir))
 
 
@@ -51,16 +53,19 @@ def replay_log_range_job(
 def quarantine_bad_records_job(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None
 ) -> DataFrame:
+    """Every log record that does not parse, with the reason, written to a Parquet folder."""
     out = out_dir or fresh_folder(spark, "quarantine_bad_records")
     write_parquet(qa.quarantine_records(_log(spark, tables_dir)), out)
     return spark.read.parquet(out)
 
 
 def log_quality_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per log partition: records that parse, that are malformed, and that carry bad bytes."""
     return qa.log_quality_counts(_log(spark, tables_dir))
 
 
 def log_throughput_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records and bytes appended per log partition and minute."""
     return qa.log_throughput(_log(spark, tables_dir))
 
 
@@ -79,6 +84,7 @@ def log_window_summaries_job(
     split_rows: int = DEFAULT_SPLIT_ROWS,
     max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS,
 ) -> DataFrame:
+    """Every full count window of every ad, straight from the log."""
     return _log_summaries(spark, tables_dir, size, split_rows, max_split_keys)
 
 
@@ -90,6 +96,7 @@ def engaged_windows_job(
     split_rows: int = DEFAULT_SPLIT_ROWS,
     max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS,
 ) -> DataFrame:
+    """Full log windows whose mean score is strictly above the threshold."""
     summaries = _log_summaries(spark, tables_dir, size, split_rows, max_split_keys)
     return rp.filter_engaged(summaries, threshold)
 
@@ -103,6 +110,7 @@ def keyed_latency_report_job(
     split_rows: int = DEFAULT_SPLIT_ROWS,
     max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS,
 ) -> DataFrame:
+    """The latency report of engaged log windows, keeping ad ID and window number."""
     engaged = engaged_windows_job(spark, tables_dir, size, threshold, split_rows, max_split_keys)
     return rp.latency_report(engaged, now_ms, keep=["ad_id", "window_no"])
 
@@ -195,6 +203,7 @@ def float_window_summaries_job(
     split_rows: int = DEFAULT_SPLIT_ROWS,
     max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS,
 ) -> DataFrame:
+    """Log windows recomputed with 32-bit float sums and means, as earlier runs computed them."""
     events = el.decode_log_events(_log(spark, tables_dir))
     return fm.float_window_summaries(
         events, size, split_rows=split_rows, max_split_keys=max_split_keys
@@ -209,6 +218,7 @@ def threshold_flips_job(
     split_rows: int = DEFAULT_SPLIT_ROWS,
     max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS,
 ) -> DataFrame:
+    """Log windows where float arithmetic and the exact sum disagree on passing the threshold."""
     events = el.decode_log_events(_log(spark, tables_dir))
     return fm.threshold_flips(
         events, size, threshold=threshold, split_rows=split_rows, max_split_keys=max_split_keys

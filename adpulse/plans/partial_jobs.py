@@ -40,22 +40,27 @@ def _partials(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partial category accumulators merged into one profile per ad."""
     return pr.merge_profiles(_partials(spark, tables_dir))
 
 
 def merge_window_partials_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partial accumulators merged per ad and one-hour window."""
     return pr.merge_profiles(_partials(spark, tables_dir), ["ad_id", "window_start"])
 
 
 def explode_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each partial profile flattened to one row per category, carrying the profile's time."""
     return pr.explode_partials(_partials(spark, tables_dir))
 
 
 def format_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each partial profile rendered as text: counts, then categories."""
     return pr.format_partials(_partials(spark, tables_dir))
 
 
 def merge_and_explode_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ad's partials merged, then one row per ad and category with the merged totals."""
     merged = pr.merge_profiles(_partials(spark, tables_dir))
     return pr.explode_profiles(merged, ["ad_id"], keep_first_seq=True).select(
         "ad_id", "category", "max_ts_ms", "first_seq", "score_sum", "n"

@@ -21,6 +21,7 @@ def _summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def filter_engaged_job(
     spark: SparkSession, tables_dir: str, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
+    """Stored window summaries whose mean score is strictly above the threshold."""
     s = _summaries(spark, tables_dir)
     return rp.filter_engaged(s, threshold).select(
         "last_seq", "ad_id", "window_no", "category", "max_ts_ms", "score_sum", "n", "avg_score"
@@ -28,6 +29,7 @@ def filter_engaged_job(
 
 
 def latency_report_job(spark: SparkSession, tables_dir: str, now_ms: int = AS_OF_MS) -> DataFrame:
+    """Engaged summaries as report rows: latency, category, mean score, clock time."""
     return rp.latency_report(_summaries(spark, tables_dir), now_ms)
 
 
@@ -46,18 +48,22 @@ def write_report_job(
 
 
 def rollup_summaries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored summaries folded per category: newest time, first ad, summed scores and counts."""
     return ru.rollup_summaries(_summaries(spark, tables_dir), ["category"], "ad_id")
 
 
 def running_rollup_summaries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored summary with its category's totals so far, in last_seq order."""
     return ru.running_rollup_summaries(_summaries(spark, tables_dir))
 
 
 def rollup_summaries_by_ad_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored summaries folded per ad: newest time, first category, summed scores and counts."""
     return ru.rollup_summaries_by_ad(_summaries(spark, tables_dir))
 
 
 def latency_percentiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 99th-percentile emission delay per category, and overall p99."""
     return qa.latency_percentiles(_summaries(spark, tables_dir))
 
 
