@@ -105,3 +105,35 @@ def test_profile_store_is_rerunnable(spark, data_root, scratch):
     again = rows_of_spark(P.upsert_profile_store_job(spark, tables, store_dir=store_dir, buckets=8))
     assert first == again
     assert first == rows_of_spark(P.merge_profiles_job(spark, tables))
+
+
+def test_keyed_table_updates_leave_no_scratch(spark, scratch):
+    import os
+    from urllib.parse import urlparse
+
+    from adpulse.settings import shared_root
+    from adpulse.sinks.keyed_table import KeyedTable
+
+    root = urlparse(shared_root(spark)).path
+
+    def scratch_folders():
+        found = set()
+        for purpose in ("incoming", "staging"):
+            folder = f"{root}/adpulse/{purpose}"
+            if os.path.isdir(folder):
+                found |= {f"{purpose}/{name}" for name in os.listdir(folder)}
+        return found
+
+    before = scratch_folders()
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "k string, v bigint")
+    table = KeyedTable(spark, f"{scratch}/table", ["k"], rows.schema, buckets=2)
+
+    def replace(old, _ledger, new):
+        return old.join(new.select("k"), "k", "left_anti").unionByName(new), None
+
+    table.update(rows, replace)  # a new table
+    table.update(rows.where("k = 'b'").withColumn("v", F.lit(20).cast("bigint")), replace)
+    table.update(rows.where("k = 'zzz'"), replace)  # no rows
+    assert sorted((r.k, r.v) for r in table.content().collect()) == [("a", 1), ("b", 20), ("c", 3)]
+    assert os.path.isdir(f"{root}/adpulse/incoming")  # the updates did stage under this root
+    assert scratch_folders() == before
