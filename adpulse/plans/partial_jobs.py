@@ -71,15 +71,24 @@ def profile_store(spark: SparkSession, path: str, buckets: int = 64) -> KeyedTab
     return KeyedTable(spark, path, ["ad_id"], PROFILE_STORE_SCHEMA, buckets)
 
 
-def merge_into_profile_store(store: KeyedTable, partials: DataFrame) -> None:
-    """Merge partials not yet recorded in the store's ledger into their ads' stored profiles."""
+def merge_into_profile_store(
+    store: KeyedTable, partials: DataFrame, rising_ids: bool = False
+) -> None:
+    """Merge partials not yet recorded in the store's ledger into their ads' stored profiles.
+
+    With ``rising_ids`` (partial ids are micro-batch ids, applied in order) the ledger keeps
+    only each ad's newest applied id, so it holds one row per ad however long a stream runs;
+    a partial at or below that id was applied already.
+    """
 
     def combine(old_rows, old_ledger, new):
+        seen = (
+            new["partial_id"] <= old_ledger["_ledger_id"]
+            if rising_ids
+            else new["partial_id"] == old_ledger["_ledger_id"]
+        )
         fresh = new.join(
-            old_ledger,
-            new["ad_id"].eqNullSafe(old_ledger["ad_id"])
-            & (new["partial_id"] == old_ledger["_ledger_id"]),
-            "left_anti",
+            old_ledger, new["ad_id"].eqNullSafe(old_ledger["ad_id"]) & seen, "left_anti"
         )
         rows = pr.fold_entries(
             pr.profile_entry_rows(old_rows, ["ad_id"]).unionByName(
@@ -89,8 +98,10 @@ def merge_into_profile_store(store: KeyedTable, partials: DataFrame) -> None:
         )
         ledger = old_ledger.unionByName(
             fresh.select("ad_id", F.col("partial_id").alias("_ledger_id"))
-        ).distinct()
-        return rows, ledger
+        )
+        if rising_ids:
+            ledger = ledger.groupBy("ad_id").agg(F.max("_ledger_id").alias("_ledger_id"))
+        return rows, ledger.distinct()
 
     store.update(partials.select("partial_id", "ad_id", "max_ts_ms", "entries"), combine)
 
