@@ -121,10 +121,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     row without ``doc_id`` gets no component and is kept. Rows that share a ``doc_id`` are judged
     by their own texts. A-Z counts as a-z.
 
-    Equal shingle sets fold into one class before any comparison. In each band, every class is then
-    compared with the band's smallest id. Only classes that are still in different components are
-    compared with each other, so a large group costs one comparison per member and band, and
-    no link between components is missed.
+    Equal shingle sets fold into one class before any comparison. Every class is first compared with
+    the smallest id it shares a band with. Only classes that share a band and are still in different
+    components are then compared with each other, once for all their common bands. So a large group
+    costs about one comparison per member, and no link between components is missed.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketched = stored(
@@ -149,10 +149,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .agg(F.first("text").alias("text")),
         "candidate-texts",
     )
-    first = members.where("id <> low.id").where(near("n_shingles", "low.n_shingles"))
-    links = stored(
-        _confirmed(first.select(F.col("low.id").alias("a"), F.col("id").alias("b")).distinct(), classes, texts), "links"
+    first = (
+        members.where("id <> low.id")
+        .where(near("n_shingles", "low.n_shingles"))
+        .groupBy(F.col("id").alias("b"))
+        .agg(F.min("low.id").alias("a"))
+        .select("a", "b")
     )
+    links = stored(_confirmed(first, classes, texts), "links")
     component = connected_components(links)
     placed = stored(
         members.join(component.withColumnRenamed("node", "id"), "id", "left").select(
@@ -168,16 +172,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .where("components > 1")
         .select("band", "key", F.col("main.component").alias("main"))
     )
-    open_bands = placed.join(mixed, ["band", "key"])
+    open_bands = placed.join(mixed, ["band", "key"]).join(classes.select("id", "bands"), "id")
     apart = (
         open_bands.where("component <> main")
         .alias("x")
         .join(open_bands.alias("y"), ["band", "key"])
         .where("x.component <> y.component")
         .where(near("x.n_shingles", "y.n_shingles"))
+        .where("not exists(arrays_zip(slice(x.bands, 1, band), slice(y.bands, 1, band)), z -> z['0'] = z['1'])")
         .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
         .distinct()
-        .join(first.select(F.col("low.id").alias("a"), F.col("id").alias("b")).distinct(), ["a", "b"], "left_anti")
+        .join(first, ["a", "b"], "left_anti")
     )
     more = stored(_confirmed(apart, classes, texts), "links")
     component = connected_components(component.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
