@@ -77,7 +77,8 @@ def text_slices(
 
 
 @cache
-def _byte_values(fold_case: bool) -> np.ndarray:
+def byte_values(fold_case: bool) -> np.ndarray:
+    """A random odd value for each byte, the same for A-Z and a-z if case is folded."""
     values = mix(np.arange(1, 257, dtype=np.uint64) * _U(_STEP)) | _U(1)
     if fold_case:
         values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
@@ -117,7 +118,7 @@ def find_words(data: np.ndarray, at: np.ndarray, fold_case: bool = False) -> Wor
     after[cuts - 1] = False
     start = np.flatnonzero(here & ~before)
     end = np.flatnonzero(here & ~after) + 1
-    hashes = range_hashes(_byte_values(fold_case)[data], start, end)
+    hashes = range_hashes(byte_values(fold_case)[data], start, end)
     return Words(start, end, hashes, np.searchsorted(start, at))
 
 

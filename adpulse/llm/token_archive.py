@@ -19,12 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adpulse.llm.text_arrays import mix, text_slices
+from adpulse.llm.text_arrays import text_slices
 from adpulse.llm.token_ids import checksums, piece_tokenizer, spaced_pieces, take_ranges, tokenizer_json
 
 BLOCK_IDS = 1_000_000
-# Bytes of text that one writing task takes.
-TASK_BYTES = 16 << 20
 ROUNDS, PAIRS_PER_ROUND, LEAST_COUNT = 5, 3000, 8
 _SLOTS = 20
 SCHEMA = (
@@ -32,6 +30,11 @@ SCHEMA = (
 )
 
 
+def _slots(pairs: np.ndarray) -> np.ndarray:
+    """A table slot for each pair, from the top bits of a product."""
+    return (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _SLOTS)).astype(np.int64)
+
+
 def re_pair(ids: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray]:
     """Compress ids to symbols and rules; symbol ``first_symbol + i`` stands for the pair ``rules[i]``.
 
@@ -45,15 +48,15 @@ def re_pair(ids: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray]
         often = often[np.argsort(-counts[often], kind="stable")[:PAIRS_PER_ROUND]]
         if not len(often):
             break
-        slot = (mix(kinds[often]) >> np.uint64(64 - _SLOTS)).astype(np.int64)
+        slot = _slots(kinds[often])
         # Two frequent pairs in one slot: the less frequent one waits for the next round.
         chosen = often[np.sort(np.unique(slot, return_index=True)[1])]
-        slot = (mix(kinds[chosen]) >> np.uint64(64 - _SLOTS)).astype(np.int64)
+        slot = _slots(kinds[chosen])
         table = np.full(1 << _SLOTS, np.uint64(2**64 - 1))
         table[slot] = kinds[chosen]
         symbol = np.zeros(1 << _SLOTS, np.uint64)
         symbol[slot] = np.arange(first_symbol + len(rules), first_symbol + len(rules) + len(chosen))
-        own = (mix(pairs) >> np.uint64(64 - _SLOTS)).astype(np.int64)
+        own = _slots(pairs)
         at = np.flatnonzero(table[own] == pairs)
         new_run = np.concatenate(([True], np.diff(at) > 1))
         run_begin = np.maximum.accumulate(np.where(new_run, np.arange(len(at)), 0))
@@ -67,10 +70,12 @@ def re_pair(ids: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def _expansion_lengths(rules: np.ndarray, first_symbol: int) -> np.ndarray:
-    lengths = np.ones(len(rules), np.int64)
-    for i, (a, b) in enumerate(rules.astype(np.int64).tolist()):
-        lengths[i] = sum(1 if x < first_symbol else lengths[x - first_symbol] for x in (a, b))
-    return lengths
+    """How many ids each rule stands for; one pass more for each level of nesting."""
+    size, before = np.ones(first_symbol + len(rules), np.int64), None
+    while before is None or (size != before).any():
+        before = size.copy()
+        size[first_symbol:] = before[rules.astype(np.int64)].sum(axis=1)
+    return size[first_symbol:]
 
 
 def read_ids(block: dict, first: int, last: int) -> np.ndarray:
@@ -79,21 +84,28 @@ def read_ids(block: dict, first: int, last: int) -> np.ndarray:
     rules = np.frombuffer(block["rules"], "<u4").reshape(-1, 2)
     lengths = np.frombuffer(block["lengths"], "<u4").astype(np.int64)
     wide = len(rules) + base > 1 << 16
-    symbols = np.frombuffer(block["symbols"], "<u4" if wide else "<u2").astype(np.int64)
-    size = np.where(symbols < base, 1, lengths[np.maximum(symbols - base, 0)] if len(rules) else 1)
-    ends = np.cumsum(size)
+    symbols = np.frombuffer(block["symbols"], "<u4" if wide else "<u2")
+    size = np.concatenate((np.ones(base, np.int64), lengths))
+    place = np.concatenate((np.arange(base), base + np.cumsum(lengths) - lengths))
+    ends = np.cumsum(size[symbols])
     a = int(np.searchsorted(ends, first, side="right"))
     b = int(np.searchsorted(ends, last, side="left")) + 1
     symbols, skipped = symbols[a:b], int(ends[a - 1]) if a else 0
-    while len(rules) and (symbols >= base).any():
-        rule = symbols >= base
+    ids = take_ranges(_expansions(rules, base), place[symbols], size[symbols])
+    return ids[first - skipped : last - skipped]
+
+
+def _expansions(rules: np.ndarray, base: int) -> np.ndarray:
+    """Every plain id, then the ids behind every rule, one after another."""
+    symbols = np.arange(base, base + len(rules))
+    while (rule := symbols >= base).any():
         at = np.cumsum(rule + 1) - (rule + 1)
         wider = np.empty(len(symbols) + int(rule.sum()), np.int64)
         pair = rules[symbols[rule] - base]
         wider[at[~rule]] = symbols[~rule]
         wider[at[rule]], wider[at[rule] + 1] = pair[:, 0], pair[:, 1]
         symbols = wider
-    return symbols[first - skipped : last - skipped].astype(np.uint32)
+    return np.concatenate((np.arange(base), symbols)).astype(np.uint32)
 
 
 def write_token_archive(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
@@ -109,7 +121,6 @@ def write_token_archive(docs: DataFrame, path: str, tokenizer_path: str, end_id:
     first_symbol = Tokenizer.from_str(json).get_vocab_size(with_added_tokens=True)
     shared = spark.sparkContext.broadcast(json)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
     def block(number: int, parts: list) -> pa.RecordBatch:
         ids = np.concatenate([p[1] for p in parts])
@@ -142,7 +153,7 @@ def write_token_archive(docs: DataFrame, path: str, tokenizer_path: str, end_id:
         if parts:
             yield block(number, parts)
 
-    ordered = docs.repartitionByRange(max(1, -(-size // TASK_BYTES)), "doc_id").sortWithinPartitions("doc_id")
+    ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(blocks, SCHEMA).write.parquet(path)
 
 

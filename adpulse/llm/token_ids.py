@@ -7,10 +7,10 @@ import os
 import numpy as np
 import pyarrow as pa
 
-from adpulse.llm.text_arrays import find_words, range_hashes
+from adpulse.llm.text_arrays import byte_values, find_words, range_hashes
 
 # Pieces that a worker remembers; beyond that it starts anew.
-CACHED_PIECES = 2_000_000
+CACHED_PIECES = 4_000_000
 _TOKENIZERS: dict[int, PieceTokenizer] = {}
 
 _WIDE_SPACES = [chr(c) for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
@@ -28,10 +28,25 @@ def tokenizer_json(path: str) -> str:
         return f.read()
 
 
+_LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
+_MARK = np.isin(np.arange(256), [b for b in range(33, 127) if chr(b) != "'" and not chr(b).isalnum()])
+
+
+def _mark_cuts(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Places between an ASCII letter and an ASCII mark, where both kinds of tokenizer always cut.
+
+    Apostrophes are no such marks, as they can belong to a contraction.
+    """
+    cuts = np.zeros(len(data), dtype=bool)
+    cuts[1:] = _LETTER[data[:-1]] & _MARK[data[1:]]
+    cuts[at[at < len(data)]] = False
+    return np.flatnonzero(cuts)
+
+
 def word_pieces(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Byte ranges of words, for tokenizers that drop white space."""
-    words = find_words(data, at)
-    return words.start, words.end
+    """Byte ranges of words and of the marks after them, for lower-casing tokenizers that drop white space."""
+    words, cuts = find_words(data, at), _mark_cuts(data, at)
+    return np.sort(np.concatenate((words.start, cuts))), np.sort(np.concatenate((words.end, cuts)))
 
 
 def spaced_pieces(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -46,6 +61,7 @@ def spaced_pieces(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndar
     text_begin[at] = True
     begins[words.start - ~text_begin[words.start]] = True
     begins[words.end] = True
+    begins[_mark_cuts(data, at)] = True
     if (data >= 0xC2).any():
         text = data.tobytes()
         for space in _WIDE_SPACES:
@@ -66,7 +82,7 @@ class PieceTokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self.pieces = pieces
+        self.pieces, self.lower = pieces, pieces is word_pieces
         self.tokenizer = Tokenizer.from_str(json)
         # Names of special tokens in a text are ordinary text.
         self.tokenizer.encode_special_tokens = True
@@ -77,8 +93,23 @@ class PieceTokenizer:
         self.start = self.count = np.zeros(0, np.int64)
         self.ids, self.used = np.zeros(1 << 20, np.uint32), 0
 
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        """Ids of each text. Plain ASCII words need no splitting, so they go straight to the model."""
+        found: list = [None] * len(texts)
+        model, rest = self.tokenizer.model, []
+        for k, text in enumerate(texts):
+            word = text[1:] if text[0] == " " else text
+            if word.isascii() and word.isalpha():
+                found[k] = [t.id for t in model.tokenize(text.lower() if self.lower else text.replace(" ", "\u0120"))]
+            else:
+                rest.append(k)
+        encoded = self.tokenizer.encode_batch_fast([texts[k] for k in rest], add_special_tokens=False)
+        for k, encoding in zip(rest, encoded, strict=True):
+            found[k] = encoding.ids
+        return found
+
     def _learn(self, keys: np.ndarray, texts: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        found = self._encode(texts)
         count = np.fromiter(map(len, found), np.int64, len(found))
         ids = np.fromiter((i for x in found for i in x), np.uint32, int(count.sum()))
         while self.used + len(ids) > len(self.ids):
@@ -94,7 +125,7 @@ class PieceTokenizer:
         """Ids of all texts of a slice, each closed by ``end_id``, and where each text's ids start."""
         start, end = self.pieces(data, at)
         keys, first, each = np.unique(
-            range_hashes(data.astype(np.uint64) + np.uint64(1), start, end), return_index=True, return_inverse=True
+            range_hashes(byte_values(fold_case=self.lower)[data], start, end), return_index=True, return_inverse=True
         )
         if len(self.keys) + len(keys) > CACHED_PIECES:
             self._forget()
