@@ -168,10 +168,12 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         .groupBy("block")
         .agg(F.bit_or(F.expr("shiftleft(1L, step)")).alias("steps"))
     )
-    copied = (
+    # Written first, so that the join below is a plain one whose hot blocks Spark can split.
+    copied = stored(
         owners.select("block", F.col("owner.doc_id").alias("owner"), "last")
         .join(partly, "block", "left")
-        .where("owner < last or steps is not null")
+        .where("owner < last or steps is not null"),
+        "copied-blocks",
     )
     copies = (
         blocks.join(copied, "block")
