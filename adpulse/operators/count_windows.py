@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.scores import SCORE_SUM_TYPE, live_score
 from adpulse.operators.numbering import KEY_ROWS, POSITION, number_within_key
-from adpulse.settings import DEFAULT_MAX_SPLIT_KEYS, DEFAULT_SPLIT_ROWS, DEFAULT_WINDOW_SIZE
+from adpulse.settings import DEFAULT_SPLIT_ROWS, DEFAULT_WINDOW_SIZE
 
 SUMMARY_COLUMNS = [
     "ad_id",
@@ -36,7 +36,6 @@ def count_windows(
     size: int = DEFAULT_WINDOW_SIZE,
     *,
     split_rows: int = DEFAULT_SPLIT_ROWS,
-    max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS,
 ) -> DataFrame:
     """``seq, ad_id, window_no, pos, full`` for every distinct event."""
     nb = number_within_key(
@@ -46,7 +45,6 @@ def count_windows(
         drop_repeats=True,
         with_key_rows=True,
         split_rows=split_rows,
-        max_split_keys=max_split_keys,
     )
     k = F.col(POSITION)
     window_no = F.floor(k / F.lit(size)).cast("bigint")
@@ -66,7 +64,6 @@ def summarize_scored(
     *,
     drop_repeats: bool = True,
     split_rows: int = DEFAULT_SPLIT_ROWS,
-    max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS,
 ) -> DataFrame:
     """One summary per full window of ``seq, ad_id, ts_ms, category, score`` rows.
 
@@ -79,7 +76,6 @@ def summarize_scored(
         "seq",
         drop_repeats=drop_repeats,
         split_rows=split_rows,
-        max_split_keys=max_split_keys,
     )
     with_no = nb.df.withColumn("window_no", F.floor(F.col(POSITION) / F.lit(size)).cast("bigint"))
     partial = with_no.groupBy(*nb.group_cols("ad_id", "window_no")).agg(
@@ -120,7 +116,6 @@ def summarize_windows(
     *,
     drop_repeats: bool = True,
     split_rows: int = DEFAULT_SPLIT_ROWS,
-    max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS,
 ) -> DataFrame:
     """Full-window summaries of typed events ``seq, ts_ms, ad_id, category, watched_pct``."""
     return summarize_scored(
@@ -128,7 +123,6 @@ def summarize_windows(
         size,
         drop_repeats=drop_repeats,
         split_rows=split_rows,
-        max_split_keys=max_split_keys,
     )
 
 
@@ -137,7 +131,6 @@ def open_windows(
     size: int = DEFAULT_WINDOW_SIZE,
     *,
     split_rows: int = DEFAULT_SPLIT_ROWS,
-    max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS,
 ) -> DataFrame:
     """Per ad: distinct events, closed windows, and the count, score, newest time and first seq
     of the still-open window (its last ``events mod N`` events)."""
@@ -148,7 +141,6 @@ def open_windows(
         drop_repeats=True,
         with_key_rows=True,
         split_rows=split_rows,
-        max_split_keys=max_split_keys,
     )
     closed_rows = F.floor(F.col(KEY_ROWS) / F.lit(size)) * F.lit(size)
     flagged = nb.df.withColumn("_open", F.col(POSITION) >= closed_rows)

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from adpulse.functions.scores import SCORE_SUM_TYPE, is_click, live_score
 from adpulse.operators.numbering import KEY_ROWS, POSITION, number_within_key
 from adpulse.settings import (
-    DEFAULT_MAX_SPLIT_KEYS,
     DEFAULT_SPLIT_ROWS,
     DEFAULT_THRESHOLD,
     DEFAULT_WINDOW_SIZE,
@@ -33,7 +32,6 @@ def exact_and_float_windows(
     threshold: float = DEFAULT_THRESHOLD,
     *,
     split_rows: int = DEFAULT_SPLIT_ROWS,
-    max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS,
 ) -> DataFrame:
     """Full windows with both the exact and the float arithmetic, from one numbering pass."""
     scored = events.select(
@@ -51,7 +49,6 @@ def exact_and_float_windows(
         drop_repeats=True,
         with_key_rows=True,
         split_rows=split_rows,
-        max_split_keys=max_split_keys,
     )
     # Only rows of full windows travel to the per-window fold; an ad's open tail never does.
     closed_rows = F.floor(F.col(KEY_ROWS) / F.lit(size)) * F.lit(size)

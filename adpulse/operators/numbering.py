@@ -4,13 +4,12 @@ Counting windows need each ad's events numbered in arrival order. A plain
 ``row_number() OVER (PARTITION BY ad_id ORDER BY seq)`` sends every event of an ad to a single
 task, and one ad may hold a third of all rows. Here:
 
-1. One aggregate over ``(key, order)`` finds keys with more than ``split_rows`` rows. At most
-   ``max_split_keys`` of the largest are kept; that bound is what makes the split table safe
-   to broadcast.
-2. Each split key's order range is cut into ``ceil(rows / split_rows)`` equal-width parts, so a
-   part holds about ``split_rows`` rows; every other key stays whole as part 0.
-3. Rows are numbered within ``(key, part)``. A small per-part count table, prefix-summed per key
-   and broadcast, turns the local number into the position within the whole key.
+1. One aggregate over ``key`` finds keys with more than ``split_rows`` rows. There are at most
+   ``rows / split_rows`` of them.
+2. Each such key's rows are cut at quantiles of ``order``, so a part holds about ``split_rows``
+   rows however unevenly the values are spread; every other key stays whole as part 0.
+3. Rows are numbered within ``(key, part)``. A small per-part count table, prefix-summed per key,
+   turns the local number into the position within the whole key.
 
 The positions are exact whatever the split; the split only decides how work is spread.
 Repeated rows (same key and order value) can be dropped in the same pass: they sit next to each
@@ -19,14 +18,12 @@ other after the sort, so ``lag`` finds them without another shuffle.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from adpulse.settings import DEFAULT_MAX_SPLIT_KEYS, DEFAULT_SPLIT_ROWS
+from adpulse.settings import DEFAULT_SPLIT_ROWS
 
 PART = "_part"
 POSITION = "_k"
@@ -45,54 +42,53 @@ class Numbered:
         return [key, *cols, PART] if self.split else [key, *cols]
 
 
-def split_plan(
-    df: DataFrame, key: str, order: str, split_rows: int, max_split_keys: int
-) -> DataFrame | None:
-    """Keys to split, with the low end and width of their order ranges, or None if none is hot."""
-    stats = (
+def split_plan(df: DataFrame, key: str, order: str, split_rows: int) -> DataFrame | None:
+    """Keys to split, with the ``order`` values that end all parts but the last, or None if none
+    is hot.
+
+    The cuts are approximate quantiles: a part may exceed ``split_rows`` by a few percent, and by
+    the repeats of a single value. They are read once, so every use of the plan cuts alike.
+    """
+    hot = (
         df.groupBy(key)
-        .agg(
-            F.count(F.lit(1)).alias("_rows"),
-            F.min(order).alias("_lo"),
-            F.max(order).alias("_hi"),
-        )
+        .agg(F.count(F.lit(1)).alias("_rows"))
         .where(F.col("_rows") > F.lit(split_rows))
-        .orderBy(F.desc("_rows"))
-        .limit(max_split_keys)
+        .select(F.col(key).alias("_split_key"), F.ceil(F.col("_rows") / split_rows).alias("_parts"))
     )
-    hot = stats.collect()
-    if not hot:
+    most, keys = hot.agg(F.max("_parts"), F.collect_list(F.struct("_split_key", "_parts"))).first()
+    if not keys:
         return None
-    rows = []
-    for r in hot:
-        parts = math.ceil(r["_rows"] / split_rows)
-        width = max(1, math.ceil((r["_hi"] - r["_lo"] + 1) / parts))
-        rows.append((r[key], int(r["_lo"]), int(width)))
-    key_type = df.schema[key].dataType
-    schema = T.StructType(
-        [
-            T.StructField("_split_key", key_type, True),
-            T.StructField("_lo", T.LongType(), False),
-            T.StructField("_width", T.LongType(), False),
-        ]
+    spark = df.sparkSession
+    hot = spark.createDataFrame(keys, hot.schema)
+    grid = [i / most for i in range(1, most)]
+    cuts = (
+        df.join(hot, df[key].eqNullSafe(hot["_split_key"]))
+        .groupBy("_split_key", "_parts")
+        .agg(F.percentile_approx(F.col(order).cast("bigint"), grid, 20 * most).alias("_grid"))
+        .selectExpr(
+            "_split_key",
+            "array_distinct(transform(sequence(1L, _parts - 1),"
+            f" i -> _grid[int(i * {most} div _parts) - 1])) AS _cuts",
+        )
     )
-    return df.sparkSession.createDataFrame(rows, schema)
+    return spark.createDataFrame(cuts.collect(), cuts.schema)
 
 
 def with_parts(df: DataFrame, key: str, order: str, plan: DataFrame) -> DataFrame:
-    """Add ``_part`` (the order range a split key's row falls in, 0 for other keys) and
+    """Add ``_part`` (how many cuts lie below a split key's row, 0 for other keys) and
     ``_is_split``."""
     return (
         df.join(plan, df[key].eqNullSafe(plan["_split_key"]), "left")
         .withColumns(
             {
-                "_is_split": F.col("_lo").isNotNull(),
-                PART: F.coalesce(
-                    F.expr(f"(`{order}` - _lo) div _width"), F.lit(0).cast("bigint")
+                "_is_split": F.col("_cuts").isNotNull(),
+                PART: F.expr(
+                    f"CASE WHEN _cuts IS NULL THEN 0L"
+                    f" ELSE bigint(size(filter(_cuts, c -> c < `{order}`))) END"
                 ),
             }
         )
-        .drop("_split_key", "_lo", "_width")
+        .drop("_split_key", "_cuts")
     )
 
 
@@ -104,7 +100,6 @@ def number_within_key(
     drop_repeats: bool = False,
     with_key_rows: bool = False,
     split_rows: int = DEFAULT_SPLIT_ROWS,
-    max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS,
 ) -> Numbered:
     """Add ``_k``, the 0-based position of each row among its key's rows ordered by ``order``.
 
@@ -112,14 +107,13 @@ def number_within_key(
     count distinct order values. With ``with_key_rows`` each row also gets ``_key_rows``, the
     number of (distinct) rows of its key. ``key`` may be NULL; NULL is a key of its own.
     """
-    plan = split_plan(df, key, order, split_rows, max_split_keys)
+    plan = split_plan(df, key, order, split_rows)
     if plan is None:
         parted = df.withColumn(PART, F.lit(0).cast("bigint"))
         window_keys = [key]
         offset = F.lit(0).cast("bigint")
         key_rows = None
     else:
-        plan = F.broadcast(plan)
         parted = with_parts(df, key, order, plan)
         hot_rows = parted.where(F.col("_is_split"))
         counted = F.count_distinct(order) if drop_repeats else F.count(F.lit(1))
@@ -133,8 +127,6 @@ def number_within_key(
             ).alias("_offset"),
             F.sum("_part_rows").over(by_key).alias("_split_key_rows"),
         )
-        # Bounded by construction: at most max_split_keys keys, ceil(rows / split_rows) parts each.
-        offsets = F.broadcast(offsets)
         parted = parted.join(
             offsets,
             parted[key].eqNullSafe(offsets["_split_key"])

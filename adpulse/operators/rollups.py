@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.operators.numbering import PART, split_plan, with_parts
-from adpulse.settings import DEFAULT_MAX_SPLIT_KEYS, DEFAULT_SPLIT_ROWS
+from adpulse.settings import DEFAULT_SPLIT_ROWS
 
 # Exact type for adding stored double score sums: their shortest decimal form fits comfortably.
 EXACT_SUM = "decimal(38,12)"
@@ -51,22 +51,21 @@ def running_rollup_summaries(
     first: str = "ad_id",
     *,
     split_rows: int = DEFAULT_SPLIT_ROWS,
-    max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS,
 ) -> DataFrame:
     """Each distinct summary with its key's fold over summaries up to and including its own
     ``last_seq``.
 
     A key with many summaries is split into ``last_seq`` ranges: each range is folded on its
-    own, and the fold of all earlier ranges (a small broadcast table) is added to its rows.
+    own, and the fold of all earlier ranges (a small table) is added to its rows.
     """
     s = summaries.select("last_seq", key, "max_ts_ms", first, "score_sum", "n").distinct()
     s = s.withColumn("_score", _exact("score_sum"))
-    plan = split_plan(s, key, "last_seq", split_rows, max_split_keys)
+    plan = split_plan(s, key, "last_seq", split_rows)
     if plan is None:
         parted = s.withColumn(PART, F.lit(0).cast("bigint"))
         window_keys = [key]
     else:
-        parted = with_parts(s, key, "last_seq", F.broadcast(plan))
+        parted = with_parts(s, key, "last_seq", plan)
         window_keys = [key, PART]
     running = (
         Window.partitionBy(*window_keys)
@@ -109,8 +108,6 @@ def running_rollup_summaries(
             F.sum("_p_n").over(before).alias("_c_n"),
             F.sum("_p_windows").over(before).alias("_c_windows"),
         )
-        # One row per part of a split key: bounded by max_split_keys * parts per key.
-        carry = F.broadcast(carry)
         local = local.join(
             carry,
             local[key].eqNullSafe(carry["_carry_key"]) & (local[PART] == carry["_carry_part"]),

@@ -9,7 +9,7 @@ from adpulse.operators import count_windows as cw
 from adpulse.operators import events as ev
 from adpulse.operators import profiles as pr
 from adpulse.operators import trends as tr
-from adpulse.settings import DEFAULT_MAX_SPLIT_KEYS, DEFAULT_SPLIT_ROWS, DEFAULT_WINDOW_SIZE, fresh_folder
+from adpulse.settings import DEFAULT_SPLIT_ROWS, DEFAULT_WINDOW_SIZE, fresh_folder
 from adpulse.sinks.files import write_text_lines
 from adpulse.sources.tables import read_table
 
@@ -39,11 +39,10 @@ def count_windows_job(
     tables_dir: str,
     size: int = DEFAULT_WINDOW_SIZE,
     split_rows: int = DEFAULT_SPLIT_ROWS,
-    max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS,
 ) -> DataFrame:
     """Each distinct event's tumbling count window of N within its ad, in seq order."""
     return cw.count_windows(
-        _events(spark, tables_dir), size, split_rows=split_rows, max_split_keys=max_split_keys
+        _events(spark, tables_dir), size, split_rows=split_rows
     )
 
 
@@ -52,7 +51,6 @@ def summarize_windows_job(
     tables_dir: str,
     size: int = DEFAULT_WINDOW_SIZE,
     split_rows: int = DEFAULT_SPLIT_ROWS,
-    max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS,
 ) -> DataFrame:
     """One summary per full count window of each ad: exact score total, count, newest time,
     last category."""
@@ -61,7 +59,6 @@ def summarize_windows_job(
         size,
         drop_repeats=True,
         split_rows=split_rows,
-        max_split_keys=max_split_keys,
     )
 
 
@@ -70,11 +67,10 @@ def open_windows_job(
     tables_dir: str,
     size: int = DEFAULT_WINDOW_SIZE,
     split_rows: int = DEFAULT_SPLIT_ROWS,
-    max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS,
 ) -> DataFrame:
     """Per ad: closed windows and what the still-open window holds."""
     return cw.open_windows(
-        _events(spark, tables_dir), size, split_rows=split_rows, max_split_keys=max_split_keys
+        _events(spark, tables_dir), size, split_rows=split_rows
     )
 
 

@@ -14,7 +14,6 @@ from adpulse.operators import rollups as ru
 from adpulse.operators import trends as tr
 from adpulse.settings import (
     AS_OF_MS,
-    DEFAULT_MAX_SPLIT_KEYS,
     DEFAULT_SPLIT_ROWS,
     DEFAULT_THRESHOLD,
     DEFAULT_WINDOW_SIZE,
@@ -69,11 +68,11 @@ def log_throughput_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return qa.log_throughput(_log(spark, tables_dir))
 
 
-def _log_summaries(spark, tables_dir, size, split_rows, max_split_keys) -> DataFrame:
+def _log_summaries(spark, tables_dir, size, split_rows) -> DataFrame:
     events = el.decode_log_events(_log(spark, tables_dir))
     # Log records are unique per (partition, offset): retries are separate events, kept.
     return cw.summarize_windows(
-        events, size, drop_repeats=False, split_rows=split_rows, max_split_keys=max_split_keys
+        events, size, drop_repeats=False, split_rows=split_rows
     )
 
 
@@ -82,10 +81,9 @@ def log_window_summaries_job(
     tables_dir: str,
     size: int = DEFAULT_WINDOW_SIZE,
     split_rows: int = DEFAULT_SPLIT_ROWS,
-    max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS,
 ) -> DataFrame:
     """Every full count window of every ad, straight from the log."""
-    return _log_summaries(spark, tables_dir, size, split_rows, max_split_keys)
+    return _log_summaries(spark, tables_dir, size, split_rows)
 
 
 def engaged_windows_job(
@@ -94,10 +92,9 @@ def engaged_windows_job(
     size: int = DEFAULT_WINDOW_SIZE,
     threshold: float = DEFAULT_THRESHOLD,
     split_rows: int = DEFAULT_SPLIT_ROWS,
-    max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS,
 ) -> DataFrame:
     """Full log windows whose mean score is strictly above the threshold."""
-    summaries = _log_summaries(spark, tables_dir, size, split_rows, max_split_keys)
+    summaries = _log_summaries(spark, tables_dir, size, split_rows)
     return rp.filter_engaged(summaries, threshold)
 
 
@@ -108,10 +105,9 @@ def keyed_latency_report_job(
     threshold: float = DEFAULT_THRESHOLD,
     now_ms: int = AS_OF_MS,
     split_rows: int = DEFAULT_SPLIT_ROWS,
-    max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS,
 ) -> DataFrame:
     """The latency report of engaged log windows, keeping ad ID and window number."""
-    engaged = engaged_windows_job(spark, tables_dir, size, threshold, split_rows, max_split_keys)
+    engaged = engaged_windows_job(spark, tables_dir, size, threshold, split_rows)
     return rp.latency_report(engaged, now_ms, keep=["ad_id", "window_no"])
 
 
@@ -123,7 +119,6 @@ def ad_engagement_job(
     now_ms: int = AS_OF_MS,
     out_dir: str | None = None,
     split_rows: int = DEFAULT_SPLIT_ROWS,
-    max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS,
 ) -> DataFrame:
     """The whole engagement job in batch.
 
@@ -134,7 +129,7 @@ def ad_engagement_job(
     out = out_dir or fresh_folder(spark, "ad_engagement")
     log = _log(spark, tables_dir)
     write_parquet(qa.quarantine_records(log), f"{out}/quarantine")
-    summaries = _log_summaries(spark, tables_dir, size, split_rows, max_split_keys)
+    summaries = _log_summaries(spark, tables_dir, size, split_rows)
     report = rp.latency_report(rp.filter_engaged(summaries, threshold), now_ms)
     write_parquet(report, f"{out}/report_rows")
     rows = spark.read.parquet(f"{out}/report_rows")
@@ -147,10 +142,9 @@ def category_rollup_job(
     tables_dir: str,
     size: int = DEFAULT_WINDOW_SIZE,
     split_rows: int = DEFAULT_SPLIT_ROWS,
-    max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS,
 ) -> DataFrame:
     """Every full log window, folded per category (no threshold)."""
-    summaries = _log_summaries(spark, tables_dir, size, split_rows, max_split_keys)
+    summaries = _log_summaries(spark, tables_dir, size, split_rows)
     return ru.rollup_summaries(summaries, ["category"], "ad_id", exact_sum=True).select(
         "category",
         "max_ts_ms",
@@ -168,13 +162,12 @@ def backfill_summary_table_job(
     table_dir: str | None = None,
     buckets: int = 64,
     split_rows: int = DEFAULT_SPLIT_ROWS,
-    max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS,
 ) -> DataFrame:
     """Upsert every full log window into a durable summary table keyed by (ad_id, window_no).
 
     A row whose key exists replaces the old one; reruns leave one row per key.
     """
-    summaries = _log_summaries(spark, tables_dir, size, split_rows, max_split_keys)
+    summaries = _log_summaries(spark, tables_dir, size, split_rows)
     table = KeyedTable(
         spark,
         table_dir or fresh_folder(spark, "summary_table"),
@@ -201,12 +194,11 @@ def float_window_summaries_job(
     tables_dir: str,
     size: int = DEFAULT_WINDOW_SIZE,
     split_rows: int = DEFAULT_SPLIT_ROWS,
-    max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS,
 ) -> DataFrame:
     """Log windows recomputed with 32-bit float sums and means, as earlier runs computed them."""
     events = el.decode_log_events(_log(spark, tables_dir))
     return fm.float_window_summaries(
-        events, size, split_rows=split_rows, max_split_keys=max_split_keys
+        events, size, split_rows=split_rows
     )
 
 
@@ -216,12 +208,11 @@ def threshold_flips_job(
     size: int = DEFAULT_WINDOW_SIZE,
     threshold: float = DEFAULT_THRESHOLD,
     split_rows: int = DEFAULT_SPLIT_ROWS,
-    max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS,
 ) -> DataFrame:
     """Log windows where float arithmetic and the exact sum disagree on passing the threshold."""
     events = el.decode_log_events(_log(spark, tables_dir))
     return fm.threshold_flips(
-        events, size, threshold=threshold, split_rows=split_rows, max_split_keys=max_split_keys
+        events, size, threshold=threshold, split_rows=split_rows
     )
 
 
@@ -231,13 +222,12 @@ def engagement_trend_job(
     size: int = DEFAULT_WINDOW_SIZE,
     threshold: float = DEFAULT_THRESHOLD,
     split_rows: int = DEFAULT_SPLIT_ROWS,
-    max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS,
 ) -> DataFrame:
     """Engaged-window share per category and UTC day of the window's newest event, from the log.
 
     Follows how engagement moves over the week without fixing one ad or one window.
     """
-    summaries = _log_summaries(spark, tables_dir, size, split_rows, max_split_keys)
+    summaries = _log_summaries(spark, tables_dir, size, split_rows)
     return tr.engagement_trend(summaries, threshold)
 
 

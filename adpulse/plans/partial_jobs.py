@@ -3,7 +3,9 @@ the durable per-ad profile store."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import zlib
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,19 +73,29 @@ def profile_store(spark: SparkSession, path: str, buckets: int = 64) -> KeyedTab
     return KeyedTable(spark, path, ["ad_id"], PROFILE_STORE_SCHEMA, buckets)
 
 
+def stream_partial_id(work: str, batch_id: int) -> int:
+    """Id of a micro-batch's partials: its stream, told by the work folder, above its batch id."""
+    return (zlib.crc32(work.encode()) & 0x7FFFFFFF) << 32 | batch_id
+
+
+def _stream(partial_id: Column) -> Column:
+    return F.shiftright(partial_id, 32)
+
+
 def merge_into_profile_store(
     store: KeyedTable, partials: DataFrame, rising_ids: bool = False
 ) -> None:
     """Merge partials not yet recorded in the store's ledger into their ads' stored profiles.
 
-    With ``rising_ids`` (partial ids are micro-batch ids, applied in order) the ledger keeps
-    only each ad's newest applied id, so it holds one row per ad however long a stream runs;
-    a partial at or below that id was applied already.
+    With ``rising_ids`` (partial ids come from :func:`stream_partial_id` and are applied in order)
+    the ledger keeps only each ad's newest applied id per stream, so it holds one row per ad and
+    stream however long they run; a partial at or below its stream's id was applied already.
     """
 
     def combine(old_rows, old_ledger, new):
         seen = (
-            new["partial_id"] <= old_ledger["_ledger_id"]
+            (_stream(new["partial_id"]) == _stream(old_ledger["_ledger_id"]))
+            & (new["partial_id"] <= old_ledger["_ledger_id"])
             if rising_ids
             else new["partial_id"] == old_ledger["_ledger_id"]
         )
@@ -100,7 +112,8 @@ def merge_into_profile_store(
             fresh.select("ad_id", F.col("partial_id").alias("_ledger_id"))
         )
         if rising_ids:
-            ledger = ledger.groupBy("ad_id").agg(F.max("_ledger_id").alias("_ledger_id"))
+            by_stream = ledger.groupBy("ad_id", _stream(F.col("_ledger_id")))
+            ledger = by_stream.agg(F.max("_ledger_id").alias("_ledger_id")).select("ad_id", "_ledger_id")
         return rows, ledger.distinct()
 
     store.update(partials.select("partial_id", "ad_id", "max_ts_ms", "entries"), combine)

@@ -21,8 +21,6 @@ AS_OF_MS = 1_798_761_600_000
 
 # A key with more rows than this is split into arrival ranges before any per-key ordering.
 DEFAULT_SPLIT_ROWS = 1_000_000
-# At most this many of the largest keys are split; the bound keeps the broadcast split table small.
-DEFAULT_MAX_SPLIT_KEYS = 10_000
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -4,6 +4,7 @@ Rows live in ``bucket=<pmod(xxhash64(keys), buckets)>`` folders. An update reads
 buckets its new rows touch, combines old and new rows there, stages the result in the shared
 checkpoint folder (so the job never overwrites the files it is reading), and replaces exactly
 those buckets with Spark's dynamic partition overwrite. Untouched buckets are never rewritten.
+The bucket count is stored with the table; reopening it with another one changes nothing.
 
 Besides data rows (``_kind = 'row'``) a bucket may hold ledger rows (``_kind = 'ledger'``,
 ``_ledger_id``) recording which inputs were already applied to its keys. They are written in
@@ -39,7 +40,8 @@ class KeyedTable:
         self.path = path.rstrip("/")
         self.keys = keys
         self.schema = schema
-        self.buckets = buckets
+        # Rows were placed by the count the table was made with, so that count stays in force.
+        self.buckets = self._saved_buckets() or buckets
 
     # -- layout -------------------------------------------------------------------------------
     def _stored_schema(self) -> T.StructType:
@@ -53,11 +55,22 @@ class KeyedTable:
     def bucket_of(self) -> F.Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
-    def exists(self) -> bool:
+    def _path(self, path: str):
         jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(conf).exists(p)
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+
+    def exists(self) -> bool:
+        fs, p = self._path(self.path)
+        return fs.exists(p)
+
+    def _saved_buckets(self) -> int | None:
+        """The bucket count in the name of the table's ``_buckets-<n>`` file."""
+        if not self.exists():
+            return None
+        fs, p = self._path(self.path)
+        names = [status.getPath().getName() for status in fs.listStatus(p)]
+        return next((int(n.removeprefix("_buckets-")) for n in names if n.startswith("_buckets-")), None)
 
     def _stored(self, buckets: list[int] | None = None) -> DataFrame:
         if not self.exists():
@@ -112,7 +125,9 @@ class KeyedTable:
         out = out.withColumn(BUCKET, self.bucket_of())
         if not self.exists():
             # A new table replaces nothing, so its buckets are written in place.
-            out.repartition(BUCKET).write.partitionBy(BUCKET).parquet(self.path)
+            fs, marker = self._path(f"{self.path}/_buckets-{self.buckets}")
+            fs.create(marker).close()
+            out.repartition(BUCKET).write.mode("append").partitionBy(BUCKET).parquet(self.path)
             self._remove(incoming)
             return
         # Stage first: the new buckets are computed from the files they replace.

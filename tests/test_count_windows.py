@@ -63,7 +63,7 @@ def test_split_equals_whole_on_real_tables(spark, data_root):
             assert rows_of_spark(whole) == rows_of_spark(split)
             assert whole.count() > 0
         cw_whole = cw.count_windows(events, 13)
-        cw_split = cw.count_windows(events, 13, split_rows=25, max_split_keys=3)
+        cw_split = cw.count_windows(events, 13, split_rows=25)
         assert rows_of_spark(cw_whole) == rows_of_spark(cw_split)
         ow_whole = cw.open_windows(events, 13)
         ow_split = cw.open_windows(events, 13, split_rows=25)
@@ -89,3 +89,15 @@ def test_plan_has_one_exchange_and_no_python(spark, data_root):
     plan = cw.summarize_windows(events, 50, drop_repeats=True)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_hot_ads_of_the_log_are_cut_by_event_count(spark, data_root):
+    from adpulse.operators.numbering import PART, number_within_key, split_plan, with_parts
+    from adpulse.sources import event_log as el
+
+    log = spark.read.parquet(f"{data_root}/sf0.1/ad_log.parquet")
+    events = el.decode_log_events(log).select("ad_id", "seq").cache()
+    parts = with_parts(events, "ad_id", "seq", split_plan(events, "ad_id", "seq", 1000))
+    assert parts.where("_is_split").groupBy("ad_id", PART).count().agg({"count": "max"}).first()[0] <= 2000
+    split, whole = (number_within_key(events, "ad_id", "seq", split_rows=n).df.select("ad_id", "seq", "_k") for n in (1000, 10**9))
+    assert split.exceptAll(whole).count() == 0 and split.count() == whole.count()

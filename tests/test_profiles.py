@@ -137,3 +137,18 @@ def test_keyed_table_updates_leave_no_scratch(spark, scratch):
     assert sorted((r.k, r.v) for r in table.content().collect()) == [("a", 1), ("b", 20), ("c", 3)]
     assert os.path.isdir(f"{root}/adpulse/incoming")  # the updates did stage under this root
     assert scratch_folders() == before
+
+
+def test_a_keyed_table_keeps_its_bucket_count(spark, scratch):
+    from adpulse.sinks.keyed_table import KeyedTable
+
+    rows = spark.range(200).selectExpr("string(id) AS k", "id AS v")
+
+    def replace(old, _ledger, new):
+        return old.join(new.select("k"), "k", "left_anti").unionByName(new), None
+
+    KeyedTable(spark, f"{scratch}/table", ["k"], rows.schema, buckets=8).update(rows, replace)
+    again = KeyedTable(spark, f"{scratch}/table", ["k"], rows.schema, buckets=5)
+    again.update(rows.withColumn("v", F.col("v") + 1), replace)
+    assert again.buckets == 8
+    assert sorted((int(r.k), r.v) for r in again.content().collect()) == [(i, i + 1) for i in range(200)]
