@@ -27,8 +27,6 @@ BANDS, BAND_BUCKETS = 30, 4
 MANTISSA_BITS = 10
 # Candidates whose estimate falls this many standard errors below the limit are not compared in full.
 SLACK_ERRORS = 5
-# Times that classes left over are compared with the best-linked one among their band mates.
-HUB_ROUNDS = 2
 
 
 def compress_minima(minima: np.ndarray) -> np.ndarray:
@@ -114,31 +112,6 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataF
     return similar.mapInArrow(_similar, "a long, b long")
 
 
-def _placed(members: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Components by the links so far, and the members of all bands with theirs."""
-    component = connected_components(links)
-    placed = members.join(component.withColumnRenamed("node", "id"), "id", "left").select(
-        "band", "key", "id", "n_shingles", F.coalesce("component", "id").alias("component")
-    )
-    return component, stored(placed, "band-members")
-
-
-def _hub_pairs(placed: DataFrame, links: DataFrame, near) -> DataFrame:
-    """One pair for each class outside its band's best-linked component: with the hub of most links."""
-    ends = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("links"))
-    hub = F.max(F.struct(F.coalesce("links", F.lit(0)).alias("links"), "id", "component", "n_shingles")).alias("hub")
-    hubs = placed.join(ends, "id", "left").groupBy("band", "key").agg(hub)
-    return (
-        placed.join(hubs, ["band", "key"])
-        .where("component <> hub.component")
-        .where(near("n_shingles", "hub.n_shingles"))
-        .groupBy("id")
-        .agg(F.max(F.struct("hub.links", "hub.id")).alias("hub"))
-        .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b"))
-        .distinct()
-    )
-
-
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents whose sets of five-word shingles have a Jaccard similarity of 0.75 or more.
 
@@ -149,7 +122,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     by their own texts. A-Z counts as a-z.
 
     Equal shingle sets fold into one class before any comparison. Every class is first compared with
-    the smallest id it shares a band with, then with the best-linked class. Only classes that share a band and are still in different
+    the smallest id it shares a band with. Only classes that share a band and are still in different
     components are then compared with each other, once for all their common bands. So a large group
     costs about one comparison per member, and no link between components is missed.
     """
@@ -183,12 +156,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .agg(F.min("low.id").alias("a"))
         .select("a", "b")
     )
-    tested, links = first, stored(_confirmed(first, classes, texts), "links")
-    component, placed = _placed(members, links)
-    for _ in range(HUB_ROUNDS):
-        more = stored(_hub_pairs(placed, links, near).join(tested, ["a", "b"], "left_anti"), "hub-pairs")
-        tested, links = tested.union(more), stored(links.union(_confirmed(more, classes, texts)), "links")
-        component, placed = _placed(members, links)
+    links = stored(_confirmed(first, classes, texts), "links")
+    component = connected_components(links)
+    placed = stored(
+        members.join(component.withColumnRenamed("node", "id"), "id", "left").select(
+            "band", "key", "id", "n_shingles", F.coalesce("component", "id").alias("component")
+        ),
+        "band-members",
+    )
     mixed = (
         placed.groupBy("band", "key", "component")
         .agg(F.count("*").alias("n"))
@@ -207,7 +182,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .where("not exists(arrays_zip(slice(x.bands, 1, band), slice(y.bands, 1, band)), z -> z['0'] = z['1'])")
         .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
         .distinct()
-        .join(tested, ["a", "b"], "left_anti")
+        .join(first, ["a", "b"], "left_anti")
     )
     more = stored(_confirmed(apart, classes, texts), "links")
     component = connected_components(component.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
