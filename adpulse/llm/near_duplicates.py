@@ -89,8 +89,8 @@ def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield rows.select(["a", "b"]).filter(pa.array(estimate >= least))
 
 
-def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep pairs whose full shingle sets reach the limit."""
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sizes of the intersection and the union of each pair's full shingle sets."""
     for rows, data, at in text_slices(batches, "text_a"):
         a = shingle_keys(find_words(data, at, fold_case=True), SHINGLE_WORDS)
         b = shingle_keys(find_words(*text_buffers(rows.column("text_b")), fold_case=True), SHINGLE_WORDS)
@@ -98,7 +98,24 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both.sort()
         shared = np.bincount(text_numbers(both[1:][both[1:] == both[:-1]]), minlength=rows.num_rows)
         union = np.bincount(text_numbers(both), minlength=rows.num_rows) - shared
-        yield rows.select(["a", "b"]).filter(pa.array((union > 0) & (100 * shared >= PERCENT * union)))
+        yield pa.RecordBatch.from_arrays(
+            [rows.column("a"), rows.column("b"), pa.array(shared), pa.array(union)], ["a", "b", "n_shared", "n_union"]
+        )
+
+
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per shingle of each text."""
+    for rows, data, at in text_slices(batches, "text"):
+        keys = shingle_keys(find_words(data, at, fold_case=True), SHINGLE_WORDS)
+        shingle = (keys << np.uint64(12)).view(np.int64)
+        yield pa.RecordBatch.from_arrays([rows.column("id").take(pa.array(text_numbers(keys))), pa.array(shingle)], ["id", "shingle"])
+
+
+def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``n_shared`` and ``n_union`` of ``pairs(a, b)``, counted on whole texts."""
+    for x in ("a", "b"):
+        pairs = pairs.join(texts.selectExpr(f"id {x}", f"text text_{x}"), x)
+    return pairs.mapInArrow(_shared, "a long, b long, n_shared long, n_union long")
 
 
 def _confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
@@ -106,10 +123,45 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataF
     likely = pairs
     for x in ("a", "b"):
         likely = likely.join(sketches.selectExpr(f"id {x}", f"n_shingles n_{x}", f"bands bands_{x}"), x)
-    similar = likely.mapInArrow(_likely, "a long, b long")
-    for x in ("a", "b"):
-        similar = similar.join(texts.selectExpr(f"id {x}", f"text text_{x}"), x)
-    return similar.mapInArrow(_similar, "a long, b long")
+    compared = _compared(likely.mapInArrow(_likely, "a long, b long"), texts)
+    return compared.where(f"n_union > 0 and 100 * n_shared >= {PERCENT} * n_union").select("a", "b")
+
+
+def _overlap_limits(open_bands: DataFrame, texts: DataFrame) -> DataFrame:
+    """What each member of ``open_bands`` can share with any other: ``id, main, in_hub, outside``.
+
+    The hub is the member of component ``main`` with the smallest share of shingles that no other
+    member has. ``in_hub`` counts the shingles a member shares with the hub, ``outside`` those it
+    may share with others only. Two members share at most the smaller ``in_hub`` plus the smaller
+    ``outside``.
+    """
+    members = open_bands.select("id", "main", "component", "n_shingles").distinct()
+    own = (
+        texts.join(members.select("id").distinct(), "id")
+        .select("id", "text")
+        .mapInArrow(_shingles, "id long, shingle long")
+        .groupBy("shingle")
+        .agg(F.count("*").alias("n"), F.min("id").alias("id"))
+        .where("n = 1")
+        .groupBy("id")
+        .agg(F.count("*").alias("n_own"))
+    )
+    members = stored(members.join(own, "id", "left").fillna(0, ["n_own"]), "open-members")
+    hubs = (
+        members.where("component = main")
+        .groupBy("main")
+        .agg(F.min(F.struct(F.col("n_own") / F.col("n_shingles"), "id")).alias("hub"))
+        .select("main", F.col("hub.id").alias("hub"))
+    )
+    members = members.join(hubs, "main")
+    shared = _compared(members.where("id <> hub").selectExpr("id a", "hub b").distinct(), texts)
+    in_hub = F.coalesce("n_shared", "n_shingles")
+    return members.join(shared.selectExpr("a id", "b hub", "n_shared"), ["id", "hub"], "left").select(
+        "id",
+        "main",
+        in_hub.alias("in_hub"),
+        F.greatest(F.col("n_shingles") - F.col("n_own") - in_hub, F.lit(0)).alias("outside"),
+    )
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -123,8 +175,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Equal shingle sets fold into one class before any comparison. Every class is first compared with
     the smallest id it shares a band with. Only classes that share a band and are still in different
-    components are then compared with each other, once for all their common bands. So a large group
-    costs about one comparison per member, and no link between components is missed.
+    components may then be compared with each other, once for all their common bands. Before that,
+    each is measured against one central member of its group. This bounds what any two of them can
+    share, and pairs that cannot reach the limit are left out. So a large group costs a few comparisons
+    per member, and no link between components is missed.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketched = stored(
@@ -166,19 +220,31 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     mixed = (
         placed.groupBy("band", "key", "component")
-        .agg(F.count("*").alias("n"))
+        .agg(F.count("*").alias("n"), F.min("n_shingles").alias("least"))
         .groupBy("band", "key")
-        .agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("components"))
+        .agg(
+            F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("components"), F.min("least").alias("least")
+        )
         .where("components > 1")
-        .select("band", "key", F.col("main.component").alias("main"))
+        .select("band", "key", F.col("main.component").alias("main"), "least")
+    )
+    open_bands = stored(placed.join(mixed, ["band", "key"]), "open-bands")
+    limits = stored(_overlap_limits(open_bands, texts), "overlap-limits")
+    # A pair reaches three quarters of its union only if 7 * shared >= 3 * (size + size).
+    open_bands = (
+        open_bands.join(limits, ["id", "main"])
+        .where("7 * (in_hub + outside) >= 3 * (n_shingles + greatest(least, 0.75 * n_shingles))")
+        .join(classes.select("id", "bands"), "id")
     )
-    open_bands = placed.join(mixed, ["band", "key"]).join(classes.select("id", "bands"), "id")
     apart = (
         open_bands.where("component <> main")
         .alias("x")
         .join(open_bands.alias("y"), ["band", "key"])
         .where("x.component <> y.component")
         .where(near("x.n_shingles", "y.n_shingles"))
+        .where(
+            "7 * (least(x.in_hub, y.in_hub) + least(x.outside, y.outside)) >= 3 * (x.n_shingles + y.n_shingles)"
+        )
         .where("not exists(arrays_zip(slice(x.bands, 1, band), slice(y.bands, 1, band)), z -> z['0'] = z['1'])")
         .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
         .distinct()
