@@ -1,9 +1,13 @@
 """A durable keyed table on plain Parquet, updated one bucket at a time.
 
 Rows live in ``bucket=<pmod(xxhash64(keys), buckets)>`` folders. An update reads only the
-buckets its new rows touch, combines old and new rows there, stages the result in the shared
-checkpoint folder (so the job never overwrites the files it is reading), and replaces exactly
+buckets its new rows touch, combines old and new rows there, stages the result in the table's
+``_staging`` folder (so the job never overwrites the files it is reading), and replaces exactly
 those buckets with Spark's dynamic partition overwrite. Untouched buckets are never rewritten.
+A ``_pending-<id>`` file marks staged buckets as complete before any bucket is replaced. If the
+job stops in between, readers take those buckets from the staged copy, and the next update
+replaces them first. So an update is either applied whole or not at all. One job may update a
+table at a time.
 The bucket count is stored with the table; reopening it with another one changes nothing.
 
 Besides data rows (``_kind = 'row'``) a bucket may hold ledger rows (``_kind = 'ledger'``,
@@ -14,6 +18,7 @@ exactly what was applied and can skip it.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,20 +69,48 @@ class KeyedTable:
         fs, p = self._path(self.path)
         return fs.exists(p)
 
+    def _names(self, folder: str, prefix: str) -> list[str]:
+        """What follows ``prefix`` in the names of the folder's entries."""
+        fs, p = self._path(folder)
+        names = [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+        return [n.removeprefix(prefix) for n in names if n.startswith(prefix)]
+
+    def _mark(self, name: str) -> None:
+        fs, p = self._path(f"{self.path}/{name}")
+        fs.create(p).close()
+
     def _saved_buckets(self) -> int | None:
         """The bucket count in the name of the table's ``_buckets-<n>`` file."""
-        if not self.exists():
-            return None
-        fs, p = self._path(self.path)
-        names = [status.getPath().getName() for status in fs.listStatus(p)]
-        return next((int(n.removeprefix("_buckets-")) for n in names if n.startswith("_buckets-")), None)
+        return next((int(n) for n in self._names(self.path, "_buckets-")), None)
+
+    def _pending(self) -> str | None:
+        """The staged update that has yet to replace its buckets, if a job stopped before that."""
+        published = self._names(self.path, "_published-")
+        return next((n for n in self._names(self.path, "_pending-") if n not in published), None)
+
+    def _read(self, path: str) -> DataFrame:
+        return self.spark.read.schema(self._stored_schema()).parquet(path)
 
     def _stored(self, buckets: list[int] | None = None) -> DataFrame:
         if not self.exists():
             return self.spark.createDataFrame([], self._stored_schema())
-        df = self.spark.read.schema(self._stored_schema()).parquet(self.path)
+        df = self._read(self.path)
+        if pending := self._pending():
+            staging = f"{self.path}/_staging/{pending}"
+            replaced = [int(b) for b in self._names(staging, f"{BUCKET}=")]
+            df = df.where(~F.col(BUCKET).isin(replaced)).unionByName(self._read(staging))
         return df if buckets is None else df.where(F.col(BUCKET).isin(buckets))
 
+    def _publish(self, update: str) -> None:
+        """Replace the buckets that a staged update holds. Doing it twice changes nothing."""
+        (
+            self._read(f"{self.path}/_staging/{update}")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(self.path)
+        )
+
     def content(self) -> DataFrame:
         """The table's rows."""
         return self._stored().where(F.col("_kind") == ROW).select(*self.schema.fieldNames())
@@ -93,6 +126,9 @@ class KeyedTable:
         ``combine(old_rows, old_ledger, new)`` returns the bucket's complete new rows, and the
         complete new ledger (``keys + _ledger_id``) or None; it only sees touched buckets.
         """
+        if stopped := self._pending():
+            self._publish(stopped)
+            self._mark(f"_published-{stopped}")
         # Compute the new rows once: the touched buckets and the merge both read this copy.
         incoming = fresh_folder(self.spark, "incoming")
         bucketed = new.withColumn(BUCKET, self.bucket_of())
@@ -123,27 +159,20 @@ class KeyedTable:
             )
             out = out.unionByName(ledger_rows)
         out = out.withColumn(BUCKET, self.bucket_of())
-        if not self.exists():
-            # A new table replaces nothing, so its buckets are written in place.
-            fs, marker = self._path(f"{self.path}/_buckets-{self.buckets}")
-            fs.create(marker).close()
-            out.repartition(BUCKET).write.mode("append").partitionBy(BUCKET).parquet(self.path)
-            self._remove(incoming)
-            return
+        if self._saved_buckets() is None:
+            self._mark(f"_buckets-{self.buckets}")
         # Stage first: the new buckets are computed from the files they replace.
         # One task per bucket writes its folder once; the staged files are then moved in whole.
-        staging = fresh_folder(self.spark, "staging")
+        update = uuid.uuid4().hex
+        staging = f"{self.path}/_staging/{update}"
         out.repartition(BUCKET).write.partitionBy(BUCKET).parquet(staging)
-        staged = self.spark.read.schema(self._stored_schema()).parquet(staging)
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.path)
-        )
-        # Both scratch folders were made by this call; nothing reads them any more.
-        self._remove(incoming)
+        self._mark(f"_pending-{update}")
+        self._publish(update)
+        # All of these were made by this call; nothing reads them any more. The mark goes first,
+        # since it stands for a whole staged copy.
+        self._remove(f"{self.path}/_pending-{update}")
         self._remove(staging)
+        self._remove(incoming)
 
     def _remove(self, folder: str) -> None:
         jvm = self.spark.sparkContext._jvm

@@ -1,5 +1,8 @@
 """Category profiles, merges and rollups: golden values and algebraic laws."""
 
+import shutil
+
+import pytest
 from pyspark.sql import functions as F
 
 from adpulse.functions.text import profile_text
@@ -137,6 +140,7 @@ def test_keyed_table_updates_leave_no_scratch(spark, scratch):
     assert sorted((r.k, r.v) for r in table.content().collect()) == [("a", 1), ("b", 20), ("c", 3)]
     assert os.path.isdir(f"{root}/adpulse/incoming")  # the updates did stage under this root
     assert scratch_folders() == before
+    assert os.listdir(f"{scratch}/table/_staging") == []
 
 
 def test_a_keyed_table_keeps_its_bucket_count(spark, scratch):
@@ -152,3 +156,32 @@ def test_a_keyed_table_keeps_its_bucket_count(spark, scratch):
     again.update(rows.withColumn("v", F.col("v") + 1), replace)
     assert again.buckets == 8
     assert sorted((int(r.k), r.v) for r in again.content().collect()) == [(i, i + 1) for i in range(200)]
+
+
+@pytest.mark.parametrize("stop", ["before", "halfway", "after"])
+def test_an_update_that_stops_while_replacing_buckets_loses_nothing(spark, scratch, stop):
+    from adpulse.sinks.keyed_table import KeyedTable
+
+    rows = spark.range(60).selectExpr("string(id) AS k", "id AS v")
+
+    def add(old, _ledger, new):
+        return old.unionByName(new).groupBy("k").agg(F.sum("v").alias("v")), None
+
+    class Stopping(KeyedTable):
+        def _publish(self, update):
+            if stop == "halfway":  # one bucket is gone, and its new version is not there yet
+                shutil.rmtree(f"{self.path}/bucket=1")
+            if stop == "after":
+                super()._publish(update)
+            raise InterruptedError
+
+    def content(table):
+        return sorted((int(r.k), r.v) for r in table.content().collect())
+
+    KeyedTable(spark, f"{scratch}/table", ["k"], rows.schema, buckets=4).update(rows, add)
+    with pytest.raises(InterruptedError):
+        Stopping(spark, f"{scratch}/table", ["k"], rows.schema).update(rows, add)
+    table = KeyedTable(spark, f"{scratch}/table", ["k"], rows.schema)
+    assert content(table) == [(i, 2 * i) for i in range(60)]
+    table.update(rows.where("k = '7'"), add)
+    assert content(table) == [(i, 2 * i + 7 * (i == 7)) for i in range(60)]
