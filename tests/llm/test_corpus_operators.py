@@ -64,7 +64,22 @@ def components(ids, links):
     return low
 
 
-def test_near_duplicates_match_all_pairs(rows, docs):
+@pytest.fixture(scope="module")
+def template_rows():
+    """Invented copies of one text, with none to many words replaced: about half link to no other."""
+    rng = random.Random(8)
+    base = [f"w{k}" for k in range(150)]
+    rows = []
+    for k in range(160):
+        text = [f"x{rng.randrange(40)}" if rng.random() < k % 16 / 200 else w for w in base]
+        rows.append((k, " ".join(text), None, None, 1))
+    rng.shuffle(rows)
+    return rows
+
+
+@pytest.mark.parametrize("table", ["rows", "template_rows"])
+def test_near_duplicates_match_all_pairs(spark, request, table):
+    rows = request.getfixturevalue(table)
     sets = {}
     for k, text, *_ in rows:
         w = words_of(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -73,7 +88,7 @@ def test_near_duplicates_match_all_pairs(rows, docs):
         (a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])
     ]
     low = components(sets, links)
-    found = {r.doc_id: tuple(r)[1:] for r in near_duplicates(docs).collect()}
+    found = {r.doc_id: tuple(r)[1:] for r in near_duplicates(spark.createDataFrame(rows, DOCS).repartition(3)).collect()}
     assert found == {k: (len(s), low[k], low[k] == k) for k, s in sets.items()}
 
 
