@@ -66,7 +66,7 @@ def components(ids, links):
 
 @pytest.fixture(scope="module")
 def template_rows():
-    """Invented copies of one text, with none to many words replaced: about half link to no other."""
+    """Invented copies of one text, with none to many words replaced: 95 of 160 link to no other."""
     rng = random.Random(8)
     base = [f"w{k}" for k in range(150)]
     rows = []
