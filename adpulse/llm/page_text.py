@@ -18,18 +18,26 @@ MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*>",
     re.S,
 )
-HIDING = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?until)|display\s*:\s*none|visibility\s*:\s*hidden", re.I)
-NUMBER = re.compile(r"\bstart\s*=\s*[\"']?(\d{1,9})", re.I)
+ATTRIBUTE = re.compile(r"([^\s\"'/>=][^\s/>=]*)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>][^\s>]*)))?")
+# Only tags with one of these words can hide or show their element.
+MAY_HIDE = re.compile("hidden|style", re.I)
+# Parts of an inline style that can hold any text, and the declarations that decide what is shown.
+STYLE_TEXT = re.compile(r"/\*.*?(?:\*/|\Z)|\"[^\"]*\"|'[^']*'|\((?:\"[^\"]*\"|'[^']*'|[^)\"'])*\)", re.S)
+SHOWING = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([a-z -]*[a-z])\s*(!\s*important)?\s*(?=;|$)", re.I)
+NUMBER = re.compile(r"\s*(\d{1,9})")
 # Elements whose content is not markup, and of them those that are never shown.
 RAW = {"script", "style", "textarea", "title", "xmp"}
-HIDDEN = {"script", "style", "title", "template", "noscript", "head", "datalist", "select", "svg", "math", "iframe", "object"}
+HIDDEN = {"script", "style", "title", "template", "noscript", "head", "datalist", "iframe", "object"}
+# Elements of drawings and formulas that hold notes or parts for later use.
+FOREIGN = {"svg", "math"}
+FOREIGN_HIDDEN = {"annotation", "annotation-xml", "clippath", "defs", "desc", "marker", "mask", "metadata", "pattern", "symbol"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Blocks, with the blank lines that set them apart.
 BLOCKS = {
     **dict.fromkeys(("p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "pre", "blockquote", "table", "figure"), 1),
     **dict.fromkeys(
         "address article aside body caption center dd details div dt fieldset figcaption footer form header hr html"
-        " legend li main nav section summary".split(),
+        " legend li main nav optgroup option section summary text".split(),
         0,
     ),
 }
@@ -43,10 +51,35 @@ ENDS = {
     "th": ({"td", "th"}, {"table"}),
     **dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"})),
     "body": ({"head"}, {"html"}),
+    "option": ({"option"}, {"select", "datalist"}),
+    "optgroup": ({"option", "optgroup"}, {"select", "datalist"}),
 }
 CELL_GAP = "  "
 
 
+def _attributes(rest: str) -> dict[str, str]:
+    """Attributes of a start tag by lower-case name; the first of a name counts."""
+    found: dict[str, str] = {}
+    for name, *values in ATTRIBUTE.findall(rest):
+        found.setdefault(name.lower(), unescape("".join(values)))
+    return found
+
+
+def _showing(rest: str) -> tuple[bool, bool | None]:
+    """Whether a start tag removes its element from the page, and the visibility it declares, if any.
+
+    A declared ``display`` outweighs the ``hidden`` attribute, as in browsers.
+    """
+    if not MAY_HIDE.search(rest):
+        return False, None
+    own = _attributes(rest)
+    declared = sorted(SHOWING.findall(STYLE_TEXT.sub(" ", own.get("style", ""))), key=lambda x: x[2] != "")
+    style = {name.lower(): value.lower() for name, value, _ in declared}
+    hidden = "hidden" in own and own["hidden"].strip().lower() != "until-found"
+    removed = style["display"] == "none" if "display" in style else hidden
+    return removed, {"hidden": False, "collapse": False, "visible": True}.get(style.get("visibility", ""))
+
+
 class Flow:
     """Lines of text: white space is folded, and blocks start new lines."""
 
@@ -114,6 +147,8 @@ class Page:
 
     def __init__(self) -> None:
         self.open: list[str] = []
+        # Visibility of the page and of each open element; an element inside an invisible one can be visible.
+        self.visible = [True]
         self.flows = [Flow()]
         self.tables: list[list[list[list[str]]]] = []
         self.lists: list[int | None] = []
@@ -121,24 +156,32 @@ class Page:
         self.pre = 0
 
     def text(self, text: str) -> None:
-        if self.hidden_from is None and text:
+        if self.hidden_from is None and self.visible[-1] and text:
             flow = self.flows[-1]
             flow.verbatim(unescape(text)) if self.pre else flow.text(unescape(text))
 
-    def start(self, tag: str, rest: str) -> None:
+    def start(self, tag: str, rest: str) -> bool:
+        """Open an element, and tell whether it can have content."""
         if tag in ENDS:
             self._close_kinds(*ENDS[tag])
         elif tag in BLOCKS and "p" in self.open[-8:]:
-            self._close_kinds({"p"}, {"td", "th", "table", "li", "div"})
+            self._close_kinds({"p"}, {"td", "th", "table", "li", "div", *FOREIGN})
+        removed, visible = _showing(rest) if rest else (False, None)
+        removed = removed or tag in HIDDEN or (tag in FOREIGN_HIDDEN and not FOREIGN.isdisjoint(self.open))
         if self.hidden_from is None:
-            self._show(tag, rest)
+            self._show(tag, rest, removed)
         if tag in VOID:
-            return
+            return False
         self.open.append(tag)
-        if self.hidden_from is None and (tag in HIDDEN or (rest and HIDING.search(rest))):
+        self.visible.append(self.visible[-1] if visible is None else visible)
+        if self.hidden_from is None and removed:
             self.hidden_from = len(self.open)
+        if rest.endswith("/") and not FOREIGN.isdisjoint(self.open):
+            self._close()
+            return False
+        return True
 
-    def _show(self, tag: str, rest: str) -> None:
+    def _show(self, tag: str, rest: str, removed: bool) -> None:
         flow = self.flows[-1]
         if tag == "br":
             if flow.parts:
@@ -147,10 +190,10 @@ class Page:
                 flow.blank += bool(flow.lines)
         elif tag in BLOCKS:
             flow.block(BLOCKS[tag] if not (tag in ("ul", "ol") and self.lists) else 0)
-        if tag in VOID or tag in HIDDEN or (rest and HIDING.search(rest)):
+        if tag in VOID or removed:
             return
         if tag in ("ul", "ol"):
-            start = NUMBER.search(rest)
+            start = NUMBER.match(_attributes(rest).get("start", ""))
             self.lists.append((int(start[1]) if start else 1) if tag == "ol" else None)
             flow.indent += 3 if tag == "ol" else 2
         elif tag == "li" and self.lists:
@@ -190,6 +233,7 @@ class Page:
 
     def _close(self) -> str:
         tag = self.open.pop()
+        self.visible.pop()
         if self.hidden_from is not None:
             if len(self.open) < self.hidden_from:
                 self.hidden_from = None
@@ -229,8 +273,7 @@ def visible_text(html: str | None) -> str:
             if found["end"]:
                 page.end(tag)
                 continue
-            page.start(tag, found["rest"])
-            if tag in RAW:
+            if page.start(tag, found["rest"]) and tag in RAW:
                 close = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, place)
                 page.text(html[place : close.start() if close else len(html)])
                 page.end(tag)
@@ -246,7 +289,8 @@ def extract_page_text(pages: DataFrame) -> DataFrame:
     """Render each page's whole HTML: ``page_id, text``, one row per input row.
 
     ``pages`` needs ``page_id`` and ``html``; other columns are ignored. A null or empty page has an empty
-    text. Scripts, styles, the head and elements hidden by attribute or inline style are left out.
+    text. Scripts, styles, the head and elements hidden by attribute or inline style are left out. A
+    drop-down list shows all its options.
     """
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

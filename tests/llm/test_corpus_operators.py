@@ -239,6 +239,26 @@ def test_pages_are_laid_out(spark):
     assert found[2] == found[3] == "" and found[4].endswith("deep")
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ('<div style="overflow:hidden">a</div>', "a"),
+        ('<div class="overflow-hidden">a</div>', "a"),
+        ('<div aria-hidden="false" title="display:none">a</div>', "a"),
+        ('<a href="/hidden-gems">a</a>', "a"),
+        ("<p>a</p><div HIDDEN=''>no</div><div class=x hidden>no</div>", "a"),
+        ('<p>a</p><div style="color:red; Display : none !important; display:block">no</div>', "a"),
+        ('<div style="visibility:hidden">no<p style="visibility:visible">a</p>no</div>', "a"),
+        ('<ol data-start="7"><li>a</ol>', "1. a"),
+        ("<p>Let <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>no</annotation></math> be</p>", "Let x=2 be"),
+        ("<p>a<svg><title/><path d='M0'/><desc>no</desc><text>b</text><text>c</text></svg></p>", "a\nb\nc"),
+        ("<select><option>a<option selected>b</select>", "a\nb"),
+    ],
+)
+def test_only_hidden_elements_are_left_out(html, text):
+    assert visible_text(html) == text
+
+
 def test_audit_finds_only_the_damage(spark):
     pages = spark.createDataFrame([(k, f"u{k}" if k % 7 else None, f"<p>{k}" * (k % 40)) for k in range(2500)], "page_id long, url string, html string")
     bad = pages.withColumn("html", F.when(F.col("page_id").isin(5, 1700), "damaged").otherwise(F.col("html"))).where("page_id <> 2499")
