@@ -1,4 +1,7 @@
-"""Token ids of whole text columns. Each distinct piece of text is tokenized once per Python worker."""
+"""Token ids of whole text columns. Each distinct piece of text is tokenized once per Python worker.
+
+Texts that name an added token, such as an end-of-text mark, are tokenized whole each time.
+"""
 
 from __future__ import annotations
 
@@ -84,8 +87,8 @@ class PieceTokenizer:
 
         self.pieces, self.lower = pieces, pieces is word_pieces
         self.tokenizer = Tokenizer.from_str(json)
-        # Names of special tokens in a text are ordinary text.
-        self.tokenizer.encode_special_tokens = True
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.added = [t.content.lower().encode() for t in added if t.content]
         self._forget()
 
     def _forget(self) -> None:
@@ -121,9 +124,27 @@ class PieceTokenizer:
         self.count = np.insert(self.count, at, count)
         self.used += len(ids)
 
+    def _whole_texts(self, data: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Numbers of the texts that name an added token: it has an id of its own and can span pieces."""
+        text, found = data.tobytes().lower(), set()
+        for name in self.added:
+            place = text.find(name)
+            while place >= 0:
+                number = int(np.searchsorted(at, place, side="right")) - 1
+                if place + len(name) <= at[number + 1]:
+                    found.add(number)
+                    place = text.find(name, int(at[number + 1]))
+                else:
+                    place = text.find(name, place + 1)
+        return np.array(sorted(found), np.int64)
+
     def encode(self, data: np.ndarray, at: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a slice, each closed by ``end_id``, and where each text's ids start."""
         start, end = self.pieces(data, at)
+        whole = self._whole_texts(data, at)
+        if len(whole):
+            others = ~np.isin(np.searchsorted(at, start, side="right") - 1, whole)
+            start, end = start[others], end[others]
         keys, first, each = np.unique(
             range_hashes(byte_values(fold_case=self.lower)[data], start, end), return_index=True, return_inverse=True
         )
@@ -141,6 +162,13 @@ class PieceTokenizer:
         begin, count = self.start[place][each], self.count[place][each]
         ids = take_ranges(self.ids, begin, count)
         text_end = np.concatenate(([0], np.cumsum(count)))[np.searchsorted(start, at)]
+        if len(whole):
+            texts = [data[at[k] : at[k + 1]].tobytes().decode("utf-8", "replace") for k in whole]
+            own = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            count = np.zeros(len(at), np.int64)
+            count[whole + 1] = [len(x) for x in own]
+            ids = np.insert(ids, np.repeat(text_end[whole], count[whole + 1]), np.array([i for x in own for i in x], np.uint32))
+            text_end = text_end + np.cumsum(count)
         return np.insert(ids, text_end[1:], np.uint32(end_id)), text_end + np.arange(len(at))
 
 

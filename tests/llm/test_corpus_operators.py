@@ -7,6 +7,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,6 +21,8 @@ from adpulse.llm.page_text import extract_page_text, visible_text
 from adpulse.llm.repeated_passages import remove_repeated_passages
 from adpulse.llm.sequence_packing import Capacity, pack_sequences, plan_sequences
 from adpulse.llm.similar_vectors import similar_vectors
+from adpulse.llm.text_arrays import text_buffers
+from adpulse.llm.token_ids import PieceTokenizer, spaced_pieces, tokenizer_json, word_pieces
 
 DOCS = "doc_id long, text string, lang string, n_words string, bands int"
 
@@ -167,6 +170,21 @@ def test_token_ids_round_trip(spark, rows, docs, scratch, name, end_id):
     assert len(places) <= -(-sum(map(len, pieces.values())) // 2048) + 1
 
 
+@pytest.mark.parametrize(("name", "pieces"), [("byte_bpe_50k.json", spaced_pieces), ("word_bpe_49k.json", word_pieces)])
+def test_names_of_added_tokens_get_their_own_ids(name, pieces):
+    """The texts are made up for the test."""
+    from tokenizers import Tokenizer
+
+    path = f"{os.environ['TOKENIZER_DIR']}/{name}"
+    texts = ["a b", "see <|endoftext|> here", "", "See <|ENDOFTEXT|> here", "<|startoftext|>x<|endoftext|>", "x <|endof", "text|> y", "a b"]
+    plain = Tokenizer.from_file(path)
+    expected = [[*plain.encode(t, add_special_tokens=False).ids, 7] for t in texts]
+    data, at = text_buffers(pa.array(texts))
+    ids, begin = PieceTokenizer(tokenizer_json(path), pieces).encode(data, at, 7)
+    assert [ids[a:b].tolist() for a, b in zip(begin[:-1], begin[1:], strict=True)] == expected
+    assert plain.token_to_id("<|endoftext|>") in expected[1]
+
+
 def test_archive_reads_any_range():
     rng = np.random.default_rng(1)
     ids = rng.choice(50, 20_000, p=np.full(50, 0.02)).astype(np.uint32)
