@@ -3,7 +3,8 @@
 Each language gets a variable-order context tree: counts of the byte that follows each context of up
 to three bytes. A context that has not seen a byte escapes to the next shorter one, with probability
 distinct / (total + distinct). Once fitted, the statistics are frozen, so the code length of a byte
-depends on its context alone. It is then stored per context, and a text's code length is a sum of lookups.
+depends on its context alone. It is worked out once per sequence of four bytes, and a text's code length is
+a sum of lookups.
 """
 
 from __future__ import annotations
@@ -15,15 +16,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adpulse.llm.storage import stored
 from adpulse.llm.text_arrays import text_slices
 
 ORDER = 3
 UNDETERMINED = "und"
 # About this many labelled texts per language train the trees, chosen by a hash of their ids.
 TRAINING_TEXTS = 1000
-# The trees keep this many byte sequences and contexts, the most frequent ones first.
+# Each language's tree keeps about this many byte sequences, the most frequent ones first.
 MAX_SEQUENCES = 400_000
-MAX_CONTEXTS = 8192
+# Code lengths that a task remembers; beyond that it starts anew.
+HELD_LENGTHS = 16_000_000
 
 
 def _contexts(data: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -48,55 +51,76 @@ def _count_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_arrays([lang, pa.array(keys >> 16), pa.array(n)], ["lang", "sequence", "n"])
 
 
+class ContextTree:
+    """One language's frozen statistics: for each order, what follows each context, as sorted keys."""
+
+    def __init__(self, sequence: np.ndarray, n: np.ndarray) -> None:
+        self.orders = []
+        for order in range(ORDER + 1):
+            keys, own = np.unique(sequence & ((1 << 8 * (order + 1)) - 1), return_inverse=True)
+            count = np.bincount(own, n)
+            contexts, own = np.unique(keys >> 8, return_inverse=True)
+            distinct = np.bincount(own)
+            every = np.bincount(own, count) + distinct
+            self.orders.append((keys, count / every[own], contexts, distinct / every))
+
+    def chances(self, sequence: np.ndarray) -> np.ndarray:
+        """Probability of each sequence's last byte after the others, shortest context first."""
+        chance = np.full(len(sequence), 1 / 256)
+        for order, (keys, share, contexts, escape) in enumerate(self.orders):
+            own = sequence & ((1 << 8 * (order + 1)) - 1)
+            # A context that the tree does not have leaves the byte to the shorter ones.
+            chance = _looked_up(contexts, escape, own >> 8, 1.0) * chance + _looked_up(keys, share, own, 0.0)
+        return chance
+
+
+def _looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], default)
+
+
 class ContextTrees:
-    """Frozen code lengths in bits: ``bits[context, byte, language]``, and the contexts they belong to."""
+    """The trees of all languages, and the code lengths of the sequences met so far."""
 
     def __init__(self, counts) -> None:
         self.languages = sorted(counts.lang.unique())
-        sequence, n = counts.sequence.to_numpy(np.int64), counts.n.to_numpy(np.float64)
-        lang = np.searchsorted(self.languages, counts.lang)
-        context, byte = sequence >> 8, sequence & 255
-        found, total = np.unique(context, return_inverse=True)
-        frequent = np.argsort(-np.bincount(total, n), kind="stable")[: MAX_CONTEXTS - 1]
-        self.contexts = np.sort(found[frequent])
-        # Row 0 serves contexts outside the tree: they are coded by the shorter ones alone.
-        self.bits = np.zeros((len(self.contexts) + 1, 256, len(self.languages)), dtype=np.float32)
-        for k in range(len(self.languages)):
-            own = lang == k
-            self.bits[:, :, k] = -np.log2(self._chances(context[own], byte[own], n[own]))
-
-    def _chances(self, context: np.ndarray, byte: np.ndarray, n: np.ndarray) -> np.ndarray:
-        """Probability of each byte after each kept context, shortest order first."""
-        chance = np.full((len(self.contexts) + 1, 256), 1 / 256)
-        for order in range(ORDER + 1):
-            mask = (1 << 8 * order) - 1
-            # The row for contexts outside the tree takes part at order 0 only.
-            rows = np.arange(0 if order == 0 else 1, len(chance))
-            keys, own = np.unique(np.concatenate(([0], self.contexts))[rows] & mask, return_inverse=True)
-            at = np.minimum(np.searchsorted(keys, context & mask), len(keys) - 1)
-            same = keys[at] == context & mask
-            counts = np.zeros((len(keys), 256))
-            np.add.at(counts, (at[same], byte[same]), n[same])
-            distinct, total = (counts > 0).sum(axis=1, keepdims=True), counts.sum(axis=1, keepdims=True)
-            every = np.maximum(total + distinct, 1)
-            escape = np.where(total > 0, distinct / every, 1.0)
-            chance[rows] = (counts / every)[own] + escape[own] * chance[rows]
-        return chance
+        self.trees = []
+        for _, own in counts.groupby("lang", sort=True):
+            self.trees.append(ContextTree(own.sequence.to_numpy(np.int64), own.n.to_numpy(np.float64)))
+        self.forget()
 
-    def code_lengths(self, data: np.ndarray, at: np.ndarray, rows_of: np.ndarray) -> np.ndarray:
+    def forget(self) -> None:
+        self.met, self.bits = np.zeros(0, np.int64), np.zeros((0, len(self.trees)), np.float32)
+
+    def code_lengths(self, data: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Bits that each language's tree needs for each text."""
-        cells = rows_of[_contexts(data, at)].astype(np.int64) << 8 | data
-        bits = self.bits.reshape(-1, len(self.languages))
         total = np.zeros((len(at) - 1, len(self.languages)))
         full = np.flatnonzero(np.diff(at))
-        if len(full):
-            total[full] = np.add.reduceat(bits[cells], at[full], axis=0, dtype=np.float64)
+        if not len(full):
+            return total
+        sequence = _contexts(data, at).astype(np.int64) << 8 | data
+        kinds, own = np.unique(sequence, return_inverse=True)
+        new = kinds[_looked_up(self.met, np.ones(len(self.met)), kinds, 0.0) == 0] if len(self.met) else kinds
+        if len(new):
+            if (len(self.met) + len(new)) * len(self.trees) > HELD_LENGTHS:
+                self.forget()
+                new = kinds
+            bits = np.stack([-np.log2(tree.chances(new)) for tree in self.trees], 1).astype(np.float32)
+            place = np.searchsorted(self.met, new)
+            self.met, self.bits = np.insert(self.met, place, new), np.insert(self.bits, place, bits, axis=0)
+        bits = self.bits[np.searchsorted(self.met, kinds)]
+        total[full] = np.add.reduceat(bits[own], at[full], axis=0, dtype=np.float64)
         return total
 
-    def context_rows(self) -> np.ndarray:
-        rows = np.zeros(1 << 8 * ORDER, dtype=np.uint16)
-        rows[self.contexts] = np.arange(1, len(self.contexts) + 1)
-        return rows
+
+def _frequent_sequences(counts: DataFrame) -> DataFrame:
+    """Each language's most frequent sequences, as many as fit ``MAX_SEQUENCES`` whole counts at a time."""
+    sizes = counts.groupBy("lang", "n").agg(F.count("*").alias("sequences")).toPandas().sort_values("n", ascending=False)
+    held = sizes.groupby("lang").sequences.cumsum()
+    least = sizes[(held <= MAX_SEQUENCES) | (held == sizes.sequences)].groupby("lang").n.min()
+    if not len(least):
+        return counts
+    return counts.where(F.col("n") >= F.create_map(*[F.lit(x) for pair in least.items() for x in pair])[F.col("lang")])
 
 
 def fit_context_trees(labelled: DataFrame, texts_per_language: int = TRAINING_TEXTS) -> ContextTrees | None:
@@ -112,10 +136,8 @@ def fit_context_trees(labelled: DataFrame, texts_per_language: int = TRAINING_TE
         .mapInArrow(_count_sequences, "lang string, sequence long, n long")
         .groupBy("lang", "sequence")
         .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "lang", "sequence")
-        .limit(MAX_SEQUENCES)
-        .toPandas()
     )
+    counts = _frequent_sequences(stored(counts, "byte-sequences")).toPandas()
     return ContextTrees(counts) if len(counts) else None
 
 
@@ -136,9 +158,9 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees = shared.value
-        names, context_rows = pa.array([*trees.languages, UNDETERMINED]), trees.context_rows()
+        names = pa.array([*trees.languages, UNDETERMINED])
         for rows, data, at in text_slices(batches, "text"):
-            bits = trees.code_lengths(data, at, context_rows)
+            bits = trees.code_lengths(data, at)
             best = bits.argmin(axis=1)
             score = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
             known = rows.column("letters").to_numpy(zero_copy_only=False)

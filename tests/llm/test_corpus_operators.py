@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from adpulse.llm import token_archive
+from adpulse.llm import language_id, token_archive
 from adpulse.llm.archive_fixity import audit_replicas, warc_records
 from adpulse.llm.benchmark_leaks import find_benchmark_leaks
 from adpulse.llm.domain_scores import score_by_domain
@@ -227,6 +227,22 @@ def test_odd_texts_have_no_language(docs):
     assert all(0 <= r.score <= 1 for r in found.values())
 
 
+def test_small_languages_keep_their_trees(spark, monkeypatch):
+    """Invented languages: one with many long texts, and one with two short ones."""
+    monkeypatch.setattr(language_id, "MAX_SEQUENCES", 300)
+    rng = random.Random(2)
+    large = [(k, "".join(rng.choice("abcdefgh ") for _ in range(3000)), "large") for k in range(40)]
+    labelled = spark.createDataFrame([*large, (50, "xyzzy zyx", "small"), (51, "yzx xyz", "small")], "doc_id long, text string, lang string")
+    texts = spark.createDataFrame([(1, "zyx xyzzy"), (2, "abc hgf dea")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in identify_languages(texts, labelled).collect()} == {1: "small", 2: "large"}
+
+
+def test_unknown_contexts_fall_back_to_their_longest_known_end():
+    sequence = lambda text: np.array([int.from_bytes(text.encode(), "big")])
+    tree = language_id.ContextTree(np.concatenate([sequence(t) for t in ("abcd", "xbce", "yycd", "zzzq")]), np.array([5.0, 1, 2, 9]))
+    assert tree.chances(sequence("?bcd")) == tree.chances(sequence("!bcd")) > tree.chances(sequence("??cd")) > tree.chances(sequence("???d"))
+
+
 def test_leaks_are_found_copied_and_reworded(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
     items = spark.read.parquet(f"{data_root}/sf0.001/benchmark.parquet")
