@@ -4,7 +4,7 @@ import os
 import random
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -264,6 +264,32 @@ def test_domain_scores_prefer_the_target(docs, spark):
     assert found[60].score is None and found[61].n_words == 0
 
 
+def test_domain_losses_match_counts_of_all_pairs(spark, rows, docs):
+    """More distinct words than any fixed vocabulary of a few thousand, and each of them counts."""
+    more = [(1000 + k, " ".join(f"w{k * 20 + i}" for i in range(30)), None, None, 1) for k in range(200)]
+    every, target = [*rows, *more], {k for k, *_ in more[::2]}
+    table = docs.union(spark.createDataFrame(more, DOCS))
+    texts = {k: [None, *words_of(re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), None] for k, t, *_ in every}
+    texts = {k: w for k, w in texts.items() if len(w) > 2}
+    counts = []
+    for own in (target, set(texts)):
+        pairs, words = Counter(), Counter()
+        for k in own & set(texts):
+            pairs.update(zip(texts[k], texts[k][1:]))
+            words.update(texts[k][1:])
+        counts.append((pairs, words))
+    size, total = (sum(words.values()) for _, words in counts)
+    loss = lambda k, pairs, words, scale: np.mean([
+        np.log2(words[b] * scale + 20) - np.log2(pairs[a, b] * scale + 20 * (words[b] * scale + 1) / (size + len(counts[1][1])))
+        for a, b in zip(texts[k], texts[k][1:])
+    ])
+    found = {r.doc_id: r for r in score_by_domain(table, spark.createDataFrame([(k,) for k in target], "doc_id long")).collect()}
+    assert set(found) == {k for k, *_ in every}
+    for k in texts:
+        expected = [loss(k, *counts[0], 1.0), loss(k, *counts[1], size / total)]
+        assert [found[k].target_loss, found[k].background_loss] == pytest.approx(expected, rel=1e-4)
+
+
 def test_pages_are_laid_out(spark):
     html = "<title>no</title><p>A &amp; B<p>two<br>lines<ul><li>x<li>y<ol><li>z</ol></ul><div hidden>no</div><table><tr><th>Name<td>1<tr><td>n<td>22</table><script>'</p>'</script>end"
     text = "A & B\n\ntwo\nlines\n\n- x\n- y\n  1. z\n\nName  1\nn     22\n\nend"
