@@ -1,7 +1,7 @@
 """Search for benchmark items in documents by latent semantic retrieval.
 
-All documents are cut into passages, whose hashed words form a TF-IDF matrix. One distributed pass
-multiplies a random matrix by its Gram matrix, and a Nystrom step turns the sums into the leading singular
+All documents are cut into passages, whose hashed words form a TF-IDF matrix. A first pass counts how many
+passages hold each word. A second one multiplies a random matrix by its Gram matrix, and a Nystrom step turns the sums into the leading singular
 vectors (a randomised SVD). Passages and benchmark items are then compared by cosine in that latent
 space, all items at once. Each candidate is settled on its words: by the longest common subsequence with
 the item and, if the item was reworded, by its answer.
@@ -21,7 +21,8 @@ from adpulse.llm.text_arrays import Words, find_words, text_buffers, text_slices
 FEATURES, RANK = 1 << 14, 64
 # A passage is two neighbouring steps of words, so passages overlap by half.
 STEP_WORDS = 12
-COSINE = 0.5
+# Low enough for items that keep half of their words, which a passage then shares with other text.
+COSINE = 0.2
 # A candidate passage must hold this share of the item passage's squared TF-IDF weight.
 SHARED_WEIGHT = 0.3
 # Shares of an item's words, in order, that make a leak: alone, or together with its answer.
@@ -58,71 +59,80 @@ def _random_matrix() -> np.ndarray:
     return np.random.default_rng(7).standard_normal((FEATURES, RANK), dtype=np.float32)
 
 
-def _gram_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """This partition's share of (Gram matrix x random matrix), passage counts per feature, and passages."""
-    random = _random_matrix()
-    product, seen, passages = np.zeros_like(random), np.zeros(FEATURES, np.int64), 0
+def _passage_of(begin: np.ndarray, words: Words) -> np.ndarray:
+    return np.repeat(np.arange(len(begin)), np.diff(np.append(begin, len(words.hash))))
+
+
+def _count_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many passages hold each feature and, as one feature more, how many there are."""
+    seen, passages = np.zeros(FEATURES, np.int64), 0
+    for _, data, at in text_slices(batches, "text"):
+        words = find_words(data, at, fold_case=True)
+        begin = _steps(words)[0]
+        seen += np.bincount(np.unique(_passage_of(begin, words) << 14 | _features(words)) & (FEATURES - 1), minlength=FEATURES)
+        passages += len(begin)
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(FEATURES + 1)), pa.array(np.append(seen, passages))], ["feature", "n"])
+
+
+def word_rarity(docs: DataFrame) -> np.ndarray | None:
+    """Inverse passage frequency of each feature over all documents; None without any word."""
+    counts = docs.select("text").mapInArrow(_count_passages, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n"))
+    found, seen = counts.toPandas(), np.zeros(FEATURES + 1)
+    seen[found["feature"].to_numpy(np.int64)] = found["n"]
+    return np.log((seen[-1] + 1) / (seen[:-1] + 1)) if seen[-1] else None
+
+
+def _gram_products(rarity: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """This partition's share of (Gram matrix x random matrix)."""
+    weight = rarity.astype(np.float32)
+    weighted = _random_matrix() * weight[:, None]
+    product = np.zeros_like(weighted)
     for _, data, at in text_slices(batches, "text"):
         words = find_words(data, at, fold_case=True)
         begin = _steps(words)[0]
         if not len(begin):
             continue
-        passage = np.repeat(np.arange(len(begin)), np.diff(np.append(begin, len(words.hash))))
-        feature = _features(words)
-        here = np.bincount(np.unique(passage << 14 | feature) & (FEATURES - 1), minlength=FEATURES)
-        seen += here
-        passages += len(begin)
-        # Words are weighed by their rarity in this slice; the search uses counts over all documents.
-        weight = np.log((len(begin) + 1) / (here + 1)).astype(np.float32)
-        rows = _step_sums(random * weight[:, None], feature, begin).T.astype(np.float64, order="C")
+        passage, feature = _passage_of(begin, words), _features(words)
+        rows = _step_sums(weighted, feature, begin).T.astype(np.float64, order="C")
         for row, total in zip(rows, product.T, strict=True):
             total += weight * np.bincount(feature, row[passage], FEATURES)
     size = FEATURES // _PARTS
     for part in range(_PARTS):
-        own = slice(part * size, (part + 1) * size)
-        yield _sums(part, product[own], seen[own], passages)
+        yield _sums(part, product[part * size : (part + 1) * size])
 
 
-def _sums(part: int, product: np.ndarray, seen: np.ndarray, passages: int) -> pa.RecordBatch:
-    row = [[part], [product.tobytes()], [seen.tobytes()], [passages]]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(v, t) for v, t in zip(row, (pa.int32(), pa.binary(), pa.binary(), pa.int64()), strict=True)],
-        ["part", "product", "seen", "passages"],
-    )
+def _sums(part: int, product: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([product.tobytes()])], ["part", "product"])
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total: dict[int, list] = {}
+    total: dict[int, np.ndarray] = {}
     for rows in batches:
-        for part, product, seen, passages in zip(*(c.to_pylist() for c in rows.columns), strict=True):
-            own = total.setdefault(part, [np.zeros((FEATURES // _PARTS, RANK), np.float32), np.zeros(FEATURES // _PARTS, np.int64), 0])
-            own[0] += np.frombuffer(product, np.float32).reshape(-1, RANK)
-            own[1] += np.frombuffer(seen, np.int64)
-            own[2] += passages
-    for part, (product, seen, passages) in total.items():
-        yield _sums(part, product, seen, passages)
+        for part, product in zip(*(c.to_pylist() for c in rows.columns), strict=True):
+            total[part] = total.get(part, 0) + np.frombuffer(product, np.float32)
+    for part, product in total.items():
+        yield _sums(part, product)
 
 
 def latent_space(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Map from hashed words to the latent space (IDF weights times whitened singular vectors), and the weights."""
-    schema = "part int, product binary, seen binary, passages long"
-    sums = docs.select("text").mapInArrow(_gram_products, schema).repartition(_PARTS, "part").mapInArrow(_add_up, schema)
-    product, seen, passages = np.zeros((FEATURES, RANK)), np.zeros(FEATURES), 0
+    rarity = word_rarity(docs)
+    if rarity is None:
+        return np.zeros((FEATURES, RANK), np.float32), np.zeros(FEATURES)
+    shared = docs.sparkSession.sparkContext.broadcast(rarity)
+    schema = "part int, product binary"
+    products = docs.select("text").mapInArrow(lambda batches: _gram_products(shared.value, batches), schema)
+    product = np.zeros((FEATURES, RANK))
     size = FEATURES // _PARTS
-    for row in sums.collect():
+    for row in products.repartition(_PARTS, "part").mapInArrow(_add_up, schema).collect():
         own = slice(row["part"] * size, (row["part"] + 1) * size)
         product[own] = np.frombuffer(row["product"], np.float32).reshape(-1, RANK)
-        seen[own] = np.frombuffer(row["seen"], np.int64)
-        passages = row["passages"]
-    if not passages:
-        return np.zeros((FEATURES, RANK), np.float32), np.zeros(FEATURES)
     random = _random_matrix().astype(np.float64)
     shift = 1e-6 * (np.linalg.norm(product) or 1)
     product += shift * random
     core = random.T @ product
     root = np.linalg.cholesky((core + core.T) / 2 + 1e-9 * np.trace(core) / RANK * np.eye(RANK))
     vectors, values, _ = np.linalg.svd(np.linalg.solve(root, product.T).T, full_matrices=False)
-    rarity = np.log((passages + 1) / (seen + 1))
     return (rarity[:, None] * vectors / np.maximum(values, 1e-6 * values[0])).astype(np.float32), rarity
 
 
@@ -168,11 +178,13 @@ class Items:
 
     def alike(self, place: np.ndarray, column: np.ndarray, begin: np.ndarray, end: np.ndarray, features: np.ndarray) -> np.ndarray:
         """Which candidates hold enough of the item passage's weight in their own words."""
-        shared = np.zeros(len(place), np.int64)
+        shared, weight = np.zeros(len(place), np.uint16), self.weight.ravel()
+        row = column * FEATURES
         for step in range(2 * STEP_WORDS):
-            at = begin[place] + step
-            inside = at < end[place]
-            shared += self.weight[column, features[np.where(inside, at, 0)]] * inside
+            at = begin + step
+            inside = at < end
+            own = weight.take(row + features[np.where(inside, at, 0)].take(place))
+            shared += own * inside.take(place)
         return shared >= 255 * SHARED_WEIGHT
 
     def judge(self, item: int, text: np.ndarray) -> tuple[float, bool, bool]:
@@ -222,10 +234,12 @@ def _search(shared):
             features = _features(words)
             passage = _step_sums(space, features, begin)
             passage[:-1] += passage[1:] * (text[1:] == text[:-1])[:, None]
-            cosine = _unit(passage) @ items.passages
-            place, column = np.divmod(np.flatnonzero(cosine >= COSINE), cosine.shape[1])
+            cosine = items.passages.T @ _unit(passage).T
+            column, place = np.divmod(np.flatnonzero(cosine >= COSINE), cosine.shape[1])
             alike = items.alike(place, column, begin, words.first[text + 1], features)
             place, column = place[alike], column[alike]
+            order = np.lexsort((column, place))
+            place, column = place[order], column[order]
             best: dict[tuple[int, int], tuple] = {}
             for p, c in zip(place.tolist(), column.tolist(), strict=True):
                 key = (int(text[p]), int(items.item[c]))
@@ -234,7 +248,7 @@ def _search(shared):
                 margin = len(items.words[key[1]])
                 low = max(words.first[key[0]], begin[p] - margin)
                 high = min(words.first[key[0] + 1], begin[p] + 2 * STEP_WORDS + margin)
-                best[key] = (float(cosine[p, c]), *items.judge(key[1], words.hash[low:high]))
+                best[key] = (float(cosine[c, p]), *items.judge(key[1], words.hash[low:high]))
             leaks = [(*k, *v) for k, v in best.items() if v[3]]
             if leaks:
                 number, item, similarity, share, answered, _ = zip(*leaks, strict=True)

@@ -256,6 +256,21 @@ def test_leaks_are_found_copied_and_reworded(spark, data_root):
     assert found - expected == {(-2, own.item_id)} and expected <= found and (-1, own.item_id) in found
 
 
+def test_items_with_half_of_their_words_are_found(spark, data_root):
+    """Made-up leaks: each item with half of its words replaced, then its last five words, inside a document."""
+    docs = [r.text or "" for r in spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").orderBy("doc_id").collect()]
+    items = spark.read.parquet(f"{data_root}/sf0.1/benchmark.parquet")
+    rng, leaks = random.Random(1), []
+    for k, item in enumerate(items.orderBy("item_id").collect()):
+        own, around = words_of(item.text), words_of(docs[k % len(docs)])
+        kept = set(rng.sample(range(len(own)), -(-len(own) // 2)))
+        other = words_of(docs[-k % len(docs)]) or ["x"]
+        text = [w if i in kept else rng.choice(other) for i, w in enumerate(own)] + own[-5:]
+        leaks.append((item.item_id, " ".join([*around[:100], *text, *around[100:]])))
+    found = find_benchmark_leaks(spark.createDataFrame(leaks, "doc_id long, text string").repartition(3), items)
+    assert found.where("doc_id = item_id").count() >= 0.99 * len(leaks) > 100
+
+
 def test_domain_scores_prefer_the_target(docs, spark):
     target = docs.where("doc_id % 12 = 1").select("doc_id")
     found = {r.doc_id: r for r in score_by_domain(docs, target).collect()}
