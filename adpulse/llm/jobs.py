@@ -15,8 +15,10 @@ from adpulse.llm.page_text import extract_page_text
 from adpulse.llm.repeated_passages import remove_repeated_passages
 from adpulse.llm.sequence_packing import pack_sequences
 from adpulse.llm.similar_vectors import similar_vectors
+from adpulse.llm.source_divergence import source_divergence
 from adpulse.llm.storage import work_folder
 from adpulse.llm.token_archive import archived_documents, write_token_archive
+from adpulse.llm.vector_codes import compress_vectors
 from adpulse.sources.tables import read_table
 
 
@@ -72,3 +74,13 @@ def domain_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How close every document is to those labelled as good, against the whole corpus."""
     good = read_table(spark, tables_dir, "labels").where("quality = 1")
     return score_by_domain(read_table(spark, tables_dir, "documents"), good)
+
+
+def source_divergence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that mark each source."""
+    return source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+def vector_codes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as a code of eight codebook entries, with its error."""
+    return compress_vectors(read_table(spark, tables_dir, "embeddings"))
