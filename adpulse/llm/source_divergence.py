@@ -65,7 +65,14 @@ class Terms(NamedTuple):
 
     def keys(self, length: int) -> np.ndarray:
         """52-bit hashes of each term's language and first ``length`` bytes."""
-        prefix = range_hashes(self.data.astype(_U) + _U(1), self.start, np.minimum(self.end, self.start + length))
+        if length <= 8:
+            size = self.end - self.start
+            prefix = np.zeros(len(size), dtype=_U)
+            for k in range(length):
+                longer = size > k
+                prefix[longer] |= self.data[self.start[longer] + k].astype(_U) << _U(8 * k)
+        else:
+            prefix = range_hashes(self.data.astype(_U), self.start, np.minimum(self.end, self.start + length))
         return mix(prefix ^ self.lang) >> _U(64 - _KEY_BITS)
 
 
@@ -159,6 +166,16 @@ def _count_terms(levels: list[Level]) -> Callable:
     """Count whole terms by language and source: their documents and occurrences."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers: dict[tuple[str, str], int] = {}
+
+        def origins(rows: pa.RecordBatch) -> np.ndarray:
+            """A number for each row's language and source; the task's terms are counted by it."""
+            lang, source = (rows.column(c).dictionary_encode() for c in ("lang", "source"))
+            both = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
+            found, place = np.unique(both, return_inverse=True)
+            names = zip(*(x.dictionary.take(pa.array(k)).to_pylist() for x, k in zip((lang, source), np.divmod(found, len(source.dictionary)), strict=True)), strict=True)
+            return np.array([numbers.setdefault(name, len(numbers)) for name in names])[place]
+
         def tables() -> Iterator[pa.Table]:
             for rows, data, at in text_slices(batches, "text"):
                 terms = _complete(_terms(rows, data, at), levels)
@@ -169,11 +186,12 @@ def _count_terms(levels: list[Level]) -> Callable:
                 term = strings(terms.data[np.cumsum(edge[:-1], dtype=np.int8) > 0], size)
                 own = pa.table({"text": terms.text, "term": term}).group_by(["text", "term"], use_threads=False)
                 own = own.aggregate([([], "count_all")])
-                lang, source = (rows.column(c).take(own["text"].combine_chunks()) for c in ("lang", "source"))
-                n = own["count_all"]
-                yield pa.table({"lang": lang, "source": source, "term": own["term"], "docs": np.ones(len(n), np.int64), "n": n})
+                origin, docs = origins(rows)[own["text"].to_numpy()], np.ones(len(own), np.int64)
+                yield pa.table({"origin": origin, "term": own["term"], "docs": docs, "n": own["count_all"]})
 
-        yield from _summed(tables(), ["lang", "source", "term"])
+        for batch in _summed(tables(), ["origin", "term"]):
+            names = [pa.array(x, pa.string()).take(batch.column("origin")) for x in zip(*numbers, strict=True)]
+            yield pa.RecordBatch.from_arrays([*names, *batch.columns[1:]], ["lang", "source", "term", "docs", "n"])
 
     return count
 
@@ -212,6 +230,8 @@ def frequent_terms(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     counted = docs.select("text", "lang", "source").mapInArrow(
         lambda batches: _count_terms(shared.value)(batches), "lang string, source string, term string, docs long, n long"
     )
+    # The tasks have added up their own counts: summing them again before the shuffle would only cost time.
+    counted = counted.repartition("lang", "source", "term")
     counts = stored(counted.groupBy("lang", "source", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n")), "term-counts")
     whole = counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("lang_n"))
     return counts.drop("docs").join(whole.where(F.col("docs") >= min_docs).drop("docs"), ["lang", "term"])
