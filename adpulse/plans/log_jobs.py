@@ -3,15 +3,20 @@ and the summary table backfill."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.functions.wire import parsed_rows
 from adpulse.operators import count_windows as cw
 from adpulse.operators import float_model as fm
 from adpulse.operators import quality as qa
 from adpulse.operators import reports as rp
 from adpulse.operators import rollups as ru
 from adpulse.operators import trends as tr
+from adpulse.operators.attribution import attribute_clicks
+from adpulse.operators.lateness import DELAYS_MS, late_events
 from adpulse.settings import (
     AS_OF_MS,
     DEFAULT_SPLIT_ROWS,
@@ -19,6 +24,7 @@ from adpulse.settings import (
     DEFAULT_WINDOW_SIZE,
     fresh_folder,
 )
+from adpulse.sinks.event_table import load_messages, stored_messages
 from adpulse.sinks.files import write_parquet, write_text_lines
 from adpulse.sinks.keyed_table import KeyedTable
 from adpulse.sources import event_log as el
@@ -254,6 +260,29 @@ def hot_ad_report_job(
     return tr.hot_ads(load, total, min_share)
 
 
+def load_event_table_job(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Load the log's new messages into a durable event table, partitioned by log day, and read it.
+
+    Messages that a producer sent again are kept once. Run it again with the same ``table_dir`` to add what the
+    log has gained since.
+    """
+    table = table_dir or fresh_folder(spark, "event_table")
+    load_messages(_log(spark, tables_dir), table)
+    return stored_messages(spark, table)
+
+
+def attribute_clicks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every click of the log with the same viewer's last earlier watch of that ad; messages sent again count once."""
+    return attribute_clicks(el.log_messages(_log(spark, tables_dir)))
+
+
+def watermark_study_job(spark: SparkSession, tables_dir: str, delays_ms: Sequence[int] = DELAYS_MS) -> DataFrame:
+    """Events and scores that event-time windows over the log would lose at each watermark delay."""
+    parsed = el.parsed_log(_log(spark, tables_dir), extra=["timestamp"])
+    events = parsed_rows(parsed, [F.col("timestamp").alias("log_ts"), "ts_ms", "watched_pct"])
+    return late_events(events, delays_ms)
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the jobs above.
 
 LOG_THROUGHPUT_SQL = """

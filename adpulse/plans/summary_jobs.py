@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from adpulse.operators import quality as qa
 from adpulse.operators import reports as rp
 from adpulse.operators import rollups as ru
+from adpulse.operators.engagement_changes import engagement_changes
 from adpulse.settings import AS_OF_MS, DEFAULT_THRESHOLD, fresh_folder
 from adpulse.sinks.files import write_text_lines
 from adpulse.sources.tables import read_table
@@ -67,6 +68,11 @@ def latency_percentiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return qa.latency_percentiles(_summaries(spark, tables_dir))
 
 
+def engagement_changes_job(spark: SparkSession, tables_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Each moment an ad starts or stops being engaging, and for how many windows the earlier state lasted."""
+    return engagement_changes(read_table(spark, tables_dir, "window_summaries"), threshold)
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the jobs above.
 
 _SUMMARIES = "SELECT DISTINCT * FROM window_summaries"
@@ -113,3 +119,20 @@ FROM ({_SUMMARIES})
 WINDOW w AS (PARTITION BY category ORDER BY last_seq
              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
+
+ENGAGEMENT_CHANGES_SQL = f"""
+WITH s AS (
+  SELECT last_seq, ad_id, window_no, category, max_ts_ms, score_sum / n AS avg_score, score_sum / n > 0.05 AS engaged,
+         row_number() OVER (PARTITION BY ad_id ORDER BY last_seq) AS place
+  FROM ({_SUMMARIES}) WHERE n <> 0
+), p AS (
+  SELECT *, lag(engaged) OVER (PARTITION BY ad_id ORDER BY last_seq) AS earlier,
+         lag(avg_score) OVER (PARTITION BY ad_id ORDER BY last_seq) AS previous_avg
+  FROM s
+), c AS (
+  SELECT *, place - lag(place) OVER (PARTITION BY ad_id ORDER BY last_seq) AS lasted
+  FROM p WHERE earlier IS NULL OR earlier <> engaged
+)
+SELECT last_seq, ad_id, window_no, category, max_ts_ms, engaged, avg_score, previous_avg, lasted
+FROM c WHERE earlier IS NOT NULL
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from adpulse.functions.wire import decode_utf8, parsed_rows, with_parsed_line
 from adpulse.settings import PARTITION_SLOTS
 
+MESSAGE_COLUMNS = ["seq", "log_day", "ts_ms", "ad_id", "category", "attr", "watched_pct"]
 EVENT_COLUMNS = ["seq", "partition", "offset", "ts_ms", "ad_id", "category", "attr", "watched_pct"]
 
 
@@ -70,6 +71,29 @@ def decode_log_events(log: DataFrame) -> DataFrame:
     return parsed_rows(parsed_log(log), EVENT_COLUMNS)
 
 
+def log_messages(log: DataFrame) -> DataFrame:
+    """One typed event per message: ``seq, log_day, ts_ms, ad_id, category, attr, watched_pct, message``.
+
+    Producers send a message again when they miss the broker's answer. Such records are equal in partition, key
+    and value, byte for byte; the one with the lowest offset counts. ``message`` is a 128-bit digest of all three,
+    to recognize a message that was loaded earlier. ``log_day`` is the UTC date of the record's append time, which
+    never decreases within a partition. Malformed records are dropped.
+    """
+    kept = log.groupBy("partition", "key", "value").agg(F.min("offset").alias("offset"), F.min("timestamp").alias("_at"))
+    identity = F.concat_ws(",", F.col("partition").cast("string"), F.coalesce(F.hex("key"), F.lit("-")), F.hex("value"))
+    days = F.floor(F.unix_micros("_at") / F.lit(86_400_000_000)).cast("int")
+    parsed = with_parsed_line(
+        kept.select(
+            log_seq().alias("seq"),
+            F.date_from_unix_date(days).alias("log_day"),
+            decode_utf8(F.col("value")).alias("value"),
+            F.substring(F.unhex(F.sha2(identity, 256)), 1, 16).alias("message"),
+        ),
+        "value",
+    )
+    return parsed_rows(parsed, [*MESSAGE_COLUMNS, "message"])
+
+
 def log_offset_range(
     log: DataFrame, start: dict[int, int] | None = None, end: dict[int, int] | None = None
 ) -> DataFrame:
