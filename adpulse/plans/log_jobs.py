@@ -26,7 +26,7 @@ from adpulse.settings import (
 )
 from adpulse.sinks.event_table import load_messages, stored_messages
 from adpulse.sinks.files import write_parquet, write_text_lines
-from adpulse.sinks.keyed_table import KeyedTable
+from adpulse.sinks.versions import last_version, rows_at, write_version
 from adpulse.sources import event_log as el
 from adpulse.sources.tables import read_table
 
@@ -166,33 +166,19 @@ def backfill_summary_table_job(
     tables_dir: str,
     size: int = DEFAULT_WINDOW_SIZE,
     table_dir: str | None = None,
-    buckets: int = 64,
     split_rows: int = DEFAULT_SPLIT_ROWS,
 ) -> DataFrame:
     """Upsert every full log window into a durable summary table keyed by (ad_id, window_no).
 
-    A row whose key exists replaces the old one; reruns leave one row per key.
+    A row whose key exists replaces the old one. Rows that are stored already are not written again,
+    so reruns leave the table as it is.
     """
     summaries = _log_summaries(spark, tables_dir, size, split_rows)
-    table = KeyedTable(
-        spark,
-        table_dir or fresh_folder(spark, "summary_table"),
-        ["ad_id", "window_no"],
-        summaries.schema,
-        buckets,
-    )
-
-    def combine(old_rows, _old_ledger, new):
-        keep = old_rows.join(
-            new.select("ad_id", "window_no"),
-            old_rows["ad_id"].eqNullSafe(new["ad_id"])
-            & (old_rows["window_no"] == new["window_no"]),
-            "left_anti",
-        )
-        return keep.unionByName(new), None
-
-    table.update(summaries, combine)
-    return table.content()
+    table, keys = table_dir or fresh_folder(spark, "summary_table"), ["ad_id", "window_no"]
+    version = last_version(spark, table)
+    changed = summaries.subtract(rows_at(spark, table, keys, summaries.schema, version))
+    write_version(changed, table, keys, summaries.schema, version + 1)
+    return rows_at(spark, table, keys, summaries.schema, version + 1)
 
 
 def float_window_summaries_job(

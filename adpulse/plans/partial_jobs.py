@@ -3,38 +3,17 @@ the durable per-ad profile store."""
 
 from __future__ import annotations
 
+import uuid
 import zlib
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from adpulse.operators import profiles as pr
 from adpulse.settings import fresh_folder
-from adpulse.sinks.keyed_table import KeyedTable
-from adpulse.sources.tables import read_table
-
-PROFILE_STORE_SCHEMA = T.StructType(
-    [
-        T.StructField("ad_id", T.StringType(), True),
-        T.StructField("max_ts_ms", T.LongType(), True),
-        T.StructField(
-            "entries",
-            T.ArrayType(
-                T.StructType(
-                    [
-                        T.StructField("first_seq", T.LongType(), True),
-                        T.StructField("category", T.StringType(), True),
-                        T.StructField("score_sum", T.LongType(), True),
-                        T.StructField("n", T.LongType(), True),
-                    ]
-                )
-            ),
-            True,
-        ),
-        T.StructField("partials", T.LongType(), True),
-    ]
-)
+from adpulse.sources.tables import path_exists, read_table
+
+PARTIAL_SCHEMA = f"partial_id bigint, ad_id string, max_ts_ms bigint, entries {pr.ENTRIES_TYPE}"
 
 
 def _partials(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,63 +48,39 @@ def merge_and_explode_profiles_job(spark: SparkSession, tables_dir: str) -> Data
     )
 
 
-def profile_store(spark: SparkSession, path: str, buckets: int = 64) -> KeyedTable:
-    return KeyedTable(spark, path, ["ad_id"], PROFILE_STORE_SCHEMA, buckets)
-
-
 def stream_partial_id(work: str, batch_id: int) -> int:
     """Id of a micro-batch's partials: its stream, told by the work folder, above its batch id."""
     return (zlib.crc32(work.encode()) & 0x7FFFFFFF) << 32 | batch_id
 
 
-def _stream(partial_id: Column) -> Column:
-    return F.shiftright(partial_id, 32)
+def stored_partials(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Every partial in a profile store; some may be there twice."""
+    if not path_exists(spark, store_dir):
+        return spark.createDataFrame([], PARTIAL_SCHEMA)
+    return spark.read.schema(PARTIAL_SCHEMA).parquet(store_dir).select("partial_id", "ad_id", "max_ts_ms", "entries")
 
 
-def merge_into_profile_store(
-    store: KeyedTable, partials: DataFrame, rising_ids: bool = False
-) -> None:
-    """Merge partials not yet recorded in the store's ledger into their ads' stored profiles.
+def add_to_profile_store(partials: DataFrame, store_dir: str, part: str | int) -> None:
+    """Add partials to a store as its part ``part``; the same part written again replaces itself.
 
-    With ``rising_ids`` (partial ids come from :func:`stream_partial_id` and are applied in order)
-    the ledger keeps only each ad's newest applied id per stream, so it holds one row per ad and
-    stream however long they run; a partial at or below its stream's id was applied already.
+    A store only grows. Several jobs may add to one at a time, under names of their own.
     """
+    rows = partials.select("partial_id", "ad_id", "max_ts_ms", "entries")
+    rows.write.mode("overwrite").parquet(f"{store_dir}/part={part}")
+
+
+def profiles_in_store(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The profile of each ad in a store: all its partials merged, each ``partial_id`` once."""
+    return pr.merge_profiles(stored_partials(spark, store_dir))
+
 
-    def combine(old_rows, old_ledger, new):
-        seen = (
-            (_stream(new["partial_id"]) == _stream(old_ledger["_ledger_id"]))
-            & (new["partial_id"] <= old_ledger["_ledger_id"])
-            if rising_ids
-            else new["partial_id"] == old_ledger["_ledger_id"]
-        )
-        fresh = new.join(
-            old_ledger, new["ad_id"].eqNullSafe(old_ledger["ad_id"]) & seen, "left_anti"
-        )
-        rows = pr.fold_entries(
-            pr.profile_entry_rows(old_rows, ["ad_id"]).unionByName(
-                pr.partial_entry_rows(fresh, ["ad_id"])
-            ),
-            ["ad_id"],
-        )
-        ledger = old_ledger.unionByName(
-            fresh.select("ad_id", F.col("partial_id").alias("_ledger_id"))
-        )
-        if rising_ids:
-            by_stream = ledger.groupBy("ad_id", _stream(F.col("_ledger_id")))
-            ledger = by_stream.agg(F.max("_ledger_id").alias("_ledger_id")).select("ad_id", "_ledger_id")
-        return rows, ledger.distinct()
-
-    store.update(partials.select("partial_id", "ad_id", "max_ts_ms", "entries"), combine)
-
-
-def upsert_profile_store_job(
-    spark: SparkSession, tables_dir: str, store_dir: str | None = None, buckets: int = 64
-) -> DataFrame:
-    """Merge every partial not yet merged into a durable per-ad profile table; rerunnable."""
-    store = profile_store(spark, store_dir or fresh_folder(spark, "profile_store"), buckets)
-    merge_into_profile_store(store, _partials(spark, tables_dir))
-    return store.content()
+def upsert_profile_store_job(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Add every partial that a durable profile store lacks, and return the store's profiles; rerunnable."""
+    store = store_dir or fresh_folder(spark, "profile_store")
+    known = stored_partials(spark, store).select("partial_id")
+    new = _partials(spark, tables_dir).join(known, "partial_id", "left_anti")
+    add_to_profile_store(new, store, uuid.uuid4().hex)
+    return profiles_in_store(spark, store)
 
 
 # Reference SQL (DuckDB, tables as views under their names) for the jobs above.

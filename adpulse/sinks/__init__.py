@@ -1 +1 @@
-"""Writers: text report folders, Parquet folders and bucketed keyed tables for upserts."""
+"""Writers: text report folders, Parquet folders, versioned keyed tables and the event table."""

@@ -28,8 +28,8 @@ def test_log_read_as_stream_equals_batch(spark, data_root, scratch):
 def test_backfill_is_an_idempotent_upsert(spark, data_root, scratch):
     tables = f"{data_root}/sf0.01"
     target = f"{scratch}/summaries"
-    first = rows_of_spark(L.backfill_summary_table_job(spark, tables, size=40, table_dir=target, buckets=4))
-    again = rows_of_spark(L.backfill_summary_table_job(spark, tables, size=40, table_dir=target, buckets=4))
+    first = rows_of_spark(L.backfill_summary_table_job(spark, tables, size=40, table_dir=target))
+    again = rows_of_spark(L.backfill_summary_table_job(spark, tables, size=40, table_dir=target))
     assert first == again == rows_of_spark(L.log_window_summaries_job(spark, tables, size=40))
     keys = [(r[0], r[1]) for r in first]
     assert len(keys) == len(set(keys))

@@ -1,8 +1,8 @@
 """Category profiles, merges and rollups: golden values and algebraic laws."""
 
+import os
 import shutil
 
-import pytest
 from pyspark.sql import functions as F
 
 from adpulse.functions.text import profile_text
@@ -11,6 +11,8 @@ from adpulse.operators import rollups as ru
 from adpulse.operators.count_windows import summarize_windows
 from adpulse.operators.events import parse_lines
 from adpulse.plans import partial_jobs as P
+from adpulse.sinks import versions
+from adpulse.sinks.versions import last_version, rows_at, write_version
 from tests.fixtures import window_lines_df
 from tests.helpers import rows_of_spark
 
@@ -104,84 +106,38 @@ def test_running_rollup_split_equals_whole(spark, data_root):
 def test_profile_store_is_rerunnable(spark, data_root, scratch):
     tables = f"{data_root}/odd"
     store_dir = f"{scratch}/store"
-    first = rows_of_spark(P.upsert_profile_store_job(spark, tables, store_dir=store_dir, buckets=8))
-    again = rows_of_spark(P.upsert_profile_store_job(spark, tables, store_dir=store_dir, buckets=8))
+    first = rows_of_spark(P.upsert_profile_store_job(spark, tables, store_dir=store_dir))
+    again = rows_of_spark(P.upsert_profile_store_job(spark, tables, store_dir=store_dir))
     assert first == again
     assert first == rows_of_spark(P.merge_profiles_job(spark, tables))
 
 
-def test_keyed_table_updates_leave_no_scratch(spark, scratch):
-    import os
-    from urllib.parse import urlparse
-
-    from adpulse.settings import shared_root
-    from adpulse.sinks.keyed_table import KeyedTable
-
-    root = urlparse(shared_root(spark)).path
-
-    def scratch_folders():
-        found = set()
-        for purpose in ("incoming", "staging"):
-            folder = f"{root}/adpulse/{purpose}"
-            if os.path.isdir(folder):
-                found |= {f"{purpose}/{name}" for name in os.listdir(folder)}
-        return found
-
-    before = scratch_folders()
-    rows = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "k string, v bigint")
-    table = KeyedTable(spark, f"{scratch}/table", ["k"], rows.schema, buckets=2)
-
-    def replace(old, _ledger, new):
-        return old.join(new.select("k"), "k", "left_anti").unionByName(new), None
-
-    table.update(rows, replace)  # a new table
-    table.update(rows.where("k = 'b'").withColumn("v", F.lit(20).cast("bigint")), replace)
-    table.update(rows.where("k = 'zzz'"), replace)  # no rows
-    assert sorted((r.k, r.v) for r in table.content().collect()) == [("a", 1), ("b", 20), ("c", 3)]
-    assert os.path.isdir(f"{root}/adpulse/incoming")  # the updates did stage under this root
-    assert scratch_folders() == before
-    assert os.listdir(f"{scratch}/table/_staging") == []
-
-
-def test_a_keyed_table_keeps_its_bucket_count(spark, scratch):
-    from adpulse.sinks.keyed_table import KeyedTable
-
-    rows = spark.range(200).selectExpr("string(id) AS k", "id AS v")
-
-    def replace(old, _ledger, new):
-        return old.join(new.select("k"), "k", "left_anti").unionByName(new), None
-
-    KeyedTable(spark, f"{scratch}/table", ["k"], rows.schema, buckets=8).update(rows, replace)
-    again = KeyedTable(spark, f"{scratch}/table", ["k"], rows.schema, buckets=5)
-    again.update(rows.withColumn("v", F.col("v") + 1), replace)
-    assert again.buckets == 8
-    assert sorted((int(r.k), r.v) for r in again.content().collect()) == [(i, i + 1) for i in range(200)]
-
-
-@pytest.mark.parametrize("stop", ["before", "halfway", "after"])
-def test_an_update_that_stops_while_replacing_buckets_loses_nothing(spark, scratch, stop):
-    from adpulse.sinks.keyed_table import KeyedTable
-
-    rows = spark.range(60).selectExpr("string(id) AS k", "id AS v")
-
-    def add(old, _ledger, new):
-        return old.unionByName(new).groupBy("k").agg(F.sum("v").alias("v")), None
-
-    class Stopping(KeyedTable):
-        def _publish(self, update):
-            if stop == "halfway":  # one bucket is gone, and its new version is not there yet
-                shutil.rmtree(f"{self.path}/bucket=1")
-            if stop == "after":
-                super()._publish(update)
-            raise InterruptedError
-
-    def content(table):
-        return sorted((int(r.k), r.v) for r in table.content().collect())
-
-    KeyedTable(spark, f"{scratch}/table", ["k"], rows.schema, buckets=4).update(rows, add)
-    with pytest.raises(InterruptedError):
-        Stopping(spark, f"{scratch}/table", ["k"], rows.schema).update(rows, add)
-    table = KeyedTable(spark, f"{scratch}/table", ["k"], rows.schema)
-    assert content(table) == [(i, 2 * i) for i in range(60)]
-    table.update(rows.where("k = '7'"), add)
-    assert content(table) == [(i, 2 * i + 7 * (i == 7)) for i in range(60)]
+def _all_versions(spark, path, schema):
+    return {k: v for k, v in rows_at(spark, path, ["k"], schema, last_version(spark, path)).collect()}
+
+
+def test_versions_keep_the_newest_row_of_each_key(spark, scratch, monkeypatch):
+    """Every third version is a full one; null is a key like others."""
+    monkeypatch.setattr(versions, "FULL_EVERY", 3)
+    schema = spark.createDataFrame([], "k string, v bigint").schema
+    want = {}
+    for n in range(8):
+        changed = {(None, "a", "b", "c", "d")[(n * 2 + i) % 5]: 10 * n + i for i in range(n % 4)}
+        write_version(spark.createDataFrame(list(changed.items()), schema), scratch, ["k"], schema, n)
+        want |= changed
+        assert _all_versions(spark, scratch, schema) == want
+    # Folders before the last full version are no longer needed.
+    for n in range(5):
+        shutil.rmtree(f"{scratch}/version={n}")
+    assert _all_versions(spark, scratch, schema) == want
+
+
+def test_a_change_that_stops_part_way_is_not_seen_and_can_be_repeated(spark, scratch):
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v bigint")
+    write_version(rows, scratch, ["k"], rows.schema, 0)
+    changed = rows.where("k = 'b'").withColumn("v", F.lit(20).cast("bigint"))
+    write_version(changed, scratch, ["k"], rows.schema, 1)
+    os.remove(f"{scratch}/version=1/_SUCCESS")
+    assert _all_versions(spark, scratch, rows.schema) == {"a": 1, "b": 2}
+    write_version(changed, scratch, ["k"], rows.schema, 1)
+    assert _all_versions(spark, scratch, rows.schema) == {"a": 1, "b": 20}

@@ -76,7 +76,7 @@ def test_stream_batches_match_brute_force(spark, rows, size, split, cuts, resend
         batches[i] = batches[i] + sorted(batches[i - 1], key=lambda r: r[0])[-resend:] if resend else batches[i]
     schema = "seq bigint, ad_id string, ts_ms bigint, category string, watched_pct double"
     work = tempfile.mkdtemp(prefix="adpulse-test-")
-    each = window_batches(work, size, drop_replayed=True, buckets=2, split_rows=split)
+    each = window_batches(work, size, drop_replayed=True, split_rows=split)
     for batch_id, batch in enumerate(batches):
         each(spark.createDataFrame(batch, schema).repartition(2), batch_id)
     got = {
