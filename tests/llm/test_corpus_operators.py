@@ -334,12 +334,33 @@ def test_only_hidden_elements_are_left_out(html, text):
     assert visible_text(html) == text
 
 
-def test_audit_finds_only_the_damage(spark):
-    pages = spark.createDataFrame([(k, f"u{k}" if k % 7 else None, f"<p>{k}" * (k % 40)) for k in range(2500)], "page_id long, url string, html string")
-    bad = pages.withColumn("html", F.when(F.col("page_id").isin(5, 1700), "damaged").otherwise(F.col("html"))).where("page_id <> 2499")
-    assert audit_replicas(warc_records(pages), warc_records(pages)).count() == 0
-    found = {(r.record_id, r.fault) for r in audit_replicas(warc_records(pages), warc_records(bad)).where("record_id in (5, 1700, 2499)").collect()}
-    assert found == {(5, "altered"), (1700, "altered"), (2499, "missing")}
+def test_audit_finds_exactly_the_damage(spark):
+    """Against a plain join of both tables: records altered to the same, a shorter or a longer length, lost and added."""
+    schema = "page_id long, url string, html string"
+    pages = [(k, f"u{k}" if k % 7 else None, f"<p>{k}" * (k % 40)) for k in range(2500)]
+    damage = {0: None, 5: "damaged", 999: "", 1000: "x" * 5000, 1700: "damaged", 1701: "damaged", 2499: None}
+    bad = [(k, u, damage.get(k, h)) for k, u, h in pages if k not in damage or damage[k] is not None]
+    bad += [(7000, "added", "x"), (2500, "added", "x"), (-3, "added", "x")]
+    sound, worn = ({k: (u, h) for k, u, h in rows} for rows in (pages, bad))
+    want = {
+        (k, "missing" if k not in worn else "extra" if k not in sound else "altered")
+        for k in sound.keys() | worn.keys()
+        if sound.get(k) != worn.get(k)
+    }
+    pages, bad = (warc_records(spark.createDataFrame(rows, schema)) for rows in (pages, bad))
+    assert audit_replicas(pages, pages).count() == 0
+    found = [(r.record_id, r.fault) for r in audit_replicas(pages, bad).collect()]
+    assert sorted(found) == sorted(want)
+
+
+def test_audit_of_records_that_share_or_lack_an_id(spark):
+    schema = "page_id long, url string, html string"
+    rows = [(None, "u", f"{k}") for k in range(300)] + [(4, "u", f"{k % 3}") for k in range(9)] + [(5, "u", None)]
+    bad = [(None, "u", "changed"), *rows[1:], (4, "u", "0")]
+    pages, worn = (warc_records(spark.createDataFrame(r, schema)) for r in (rows, bad))
+    assert audit_replicas(pages, warc_records(spark.createDataFrame(rows[::-1], schema))).count() == 0
+    found = [(r.record_id, r.fault) for r in audit_replicas(pages, worn).collect()]
+    assert sorted(found, key=str) == [(4, "altered"), (None, "extra"), (None, "missing")]
 
 
 def test_empty_tables(spark, docs):
