@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from adpulse.functions.scores import is_click
 from adpulse.operators.ranges import cut_into_ranges, newest_before
 
-CLICK_COLUMNS = ["seq", "ad_id", "attr", "category", "watch_seq", "watched_pct", "gap_ms"]
-
 
 def attribute_clicks(events: DataFrame) -> DataFrame:
     """Each click with the watch before it: ``seq, ad_id, attr, category, watch_seq, watched_pct, gap_ms``.
@@ -18,17 +16,14 @@ def attribute_clicks(events: DataFrame) -> DataFrame:
     the click's; of several, the largest ``seq``. ``gap_ms`` is the time between the two. Clicks without such a
     watch, and those of unknown viewers (empty or null ``attr``), have nulls there. ``seq`` is unique.
     """
-    viewer = F.coalesce("attr", F.lit("")) != ""
-    rows = events.select("seq", "ts_ms", "ad_id", "attr", "category", "watched_pct", is_click(F.col("watched_pct")).alias("click"))
-    unknown = rows.where(F.col("click") & ~viewer).select(
-        "seq", "ad_id", "attr", "category", *(F.lit(None).alias(c) for c in ("watch_seq", "watched_pct", "gap_ms"))
-    )
+    click, known = is_click(F.col("watched_pct")), F.coalesce("attr", F.lit("")) != ""
+    rows = events.select("seq", "ts_ms", "ad_id", "attr", "category", "watched_pct", click.alias("click"))
     keys, order = ["ad_id", "attr"], ["ts_ms", "click", "seq"]
-    ranged = cut_into_ranges(rows.where(viewer), keys, order)
+    # Unknown viewers' watches are left out, so their clicks find none.
+    ranged = cut_into_ranges(rows.where(F.col("click") | known), keys, order)
     # The newest struct is the latest watch, since it begins with what the rows are ordered by.
     watch = F.when(~F.col("click"), F.struct("ts_ms", "seq", "watched_pct"))
-    matched = newest_before(ranged, keys, order, watch, "watch").where("click")
-    return matched.select(
+    return newest_before(ranged, keys, order, watch, "watch").where("click").select(
         "seq",
         "ad_id",
         "attr",
@@ -36,4 +31,4 @@ def attribute_clicks(events: DataFrame) -> DataFrame:
         F.col("watch.seq").alias("watch_seq"),
         F.col("watch.watched_pct").alias("watched_pct"),
         (F.col("ts_ms") - F.col("watch.ts_ms")).alias("gap_ms"),
-    ).unionByName(unknown)
+    )
