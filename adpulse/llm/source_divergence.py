@@ -32,7 +32,7 @@ FIRST_PREFIX, GROWTH = 6, 3
 # make a later pass count more, since the last one counts whole terms.
 FILTER_BITS = 26
 # Distinct keys or terms that a task holds before it passes their counts on.
-HELD_ROWS = 500_000
+HELD_ROWS = 300_000
 # Numbers in one block of the comparison of sources.
 BLOCK_CELLS = 4_000_000
 
