@@ -72,4 +72,9 @@ def test_strict_parse_fails_on_dirt_and_passes_on_clean_lines(spark, data_root,
     clean = f"{scratch}/clean"
     lines.where(F.col("seq").isin(sorted(good))).write.parquet(f"{clean}/archive_lines.parquet")
     strict = A.parse_events_strict_job(spark, clean, out_dir=f"{scratch}/ok")
-    assert rows_of_spark(strict) == rows_of_spark(A.parse_events_job(spark, clean))
+    want = rows_of_spark(A.parse_events_job(spark, clean))
+    assert rows_of_spark(strict) == want
+    # A later run that fails leaves the earlier output as it was.
+    with pytest.raises(Exception, match="malformed line"):
+        A.parse_events_strict_job(spark, tables, out_dir=f"{scratch}/ok")
+    assert rows_of_spark(spark.read.parquet(f"{scratch}/ok")) == want
