@@ -286,7 +286,7 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int
     langs = (
         terms.groupBy("lang", "term").agg(F.first("lang_n").alias("lang_n"))
         .groupBy("lang").agg(F.count("*").alias("n_terms"), F.sum("lang_n").alias("lang_total"))
-    )
+    )
     sources = docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
     sources = stored(sources.na.fill(0), "sources").withColumn("missing", _share("0", "total"))
 
