@@ -39,7 +39,7 @@ def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
             F.col("value").alias("line"),
         )
         .write.parquet(staged)
-    )
+    )
     lines = spark.read.parquet(staged)
     splits = lines.groupBy("source_file", "_split").agg(
         F.count(F.lit(1)).alias("_lines"),
