@@ -1,8 +1,8 @@
 """Tumbling count windows per ad: each ad's events, in ascending ``seq``, cut into runs of N.
 
-Event time plays no part; a late event counts in the window open when it arrives. Numbering
-is skew-safe (see :mod:`adpulse.operators.numbering`): a hot ad is split into ``seq`` ranges,
-aggregated per range, and the partial window totals are merged by a second, small aggregate.
+Event time plays no part; a late event counts in the window open when it arrives. Events are
+numbered over sorted ranges (see :mod:`adpulse.operators.numbering`), so a hot ad takes many
+tasks. Each task adds up its share of a window before anything is shuffled.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.scores import SCORE_SUM_TYPE, live_score
 from adpulse.operators.numbering import KEY_ROWS, POSITION, number_within_key
-from adpulse.settings import DEFAULT_SPLIT_ROWS, DEFAULT_WINDOW_SIZE
+from adpulse.settings import DEFAULT_WINDOW_SIZE
 
 SUMMARY_COLUMNS = [
     "ad_id",
@@ -34,22 +34,13 @@ def _floored_ts(max_ts):
 def count_windows(
     events: DataFrame,
     size: int = DEFAULT_WINDOW_SIZE,
-    *,
-    split_rows: int = DEFAULT_SPLIT_ROWS,
 ) -> DataFrame:
     """``seq, ad_id, window_no, pos, full`` for every distinct event."""
-    nb = number_within_key(
-        events.select("seq", "ad_id"),
-        "ad_id",
-        "seq",
-        drop_repeats=True,
-        with_key_rows=True,
-        split_rows=split_rows,
-    )
+    numbered = number_within_key(events.select("seq", "ad_id"), "ad_id", "seq", drop_repeats=True)
     k = F.col(POSITION)
     window_no = F.floor(k / F.lit(size)).cast("bigint")
     full_windows = F.floor(F.col(KEY_ROWS) / F.lit(size)).cast("bigint")
-    return nb.df.select(
+    return numbered.select(
         "seq",
         "ad_id",
         window_no.alias("window_no"),
@@ -63,37 +54,25 @@ def summarize_scored(
     size: int = DEFAULT_WINDOW_SIZE,
     *,
     drop_repeats: bool = True,
-    split_rows: int = DEFAULT_SPLIT_ROWS,
 ) -> DataFrame:
     """One summary per full window of ``seq, ad_id, ts_ms, category, score`` rows.
 
     ``last_seq`` is the window's largest seq and ``category`` that event's category, even when
     another event is newer. ``max_ts_ms`` is floored at 0. ``score_sum`` is exact.
     """
-    nb = number_within_key(
-        scored.select("seq", "ad_id", "ts_ms", "category", "score"),
-        "ad_id",
-        "seq",
-        drop_repeats=drop_repeats,
-        split_rows=split_rows,
-    )
-    with_no = nb.df.withColumn("window_no", F.floor(F.col(POSITION) / F.lit(size)).cast("bigint"))
-    partial = with_no.groupBy(*nb.group_cols("ad_id", "window_no")).agg(
+    scored = scored.select("seq", "ad_id", "ts_ms", "category", "score")
+    numbered = number_within_key(scored, "ad_id", "seq", drop_repeats=drop_repeats)
+    # Rows after an ad's last full window need not be added up.
+    closed_rows = F.floor(F.col(KEY_ROWS) / F.lit(size)) * F.lit(size)
+    window_no = F.floor(F.col(POSITION) / F.lit(size)).cast("bigint")
+    with_no = numbered.where(F.col(POSITION) < closed_rows).withColumn("window_no", window_no)
+    full = with_no.groupBy("ad_id", "window_no").agg(
         F.sum("score").alias("score_sum"),
         F.count(F.lit(1)).alias("n"),
         F.max("ts_ms").alias("max_ts_ms"),
         F.max("seq").alias("last_seq"),
         F.max_by("category", "seq").alias("category"),
     )
-    if nb.split:
-        partial = partial.groupBy("ad_id", "window_no").agg(
-            F.sum("score_sum").cast(SCORE_SUM_TYPE).alias("score_sum"),
-            F.sum("n").alias("n"),
-            F.max("max_ts_ms").alias("max_ts_ms"),
-            F.max("last_seq").alias("last_seq"),
-            F.max_by("category", "last_seq").alias("category"),
-        )
-    full = partial.where(F.col("n") == F.lit(size))
     return full.select(
         "ad_id",
         "window_no",
@@ -115,50 +94,33 @@ def summarize_windows(
     size: int = DEFAULT_WINDOW_SIZE,
     *,
     drop_repeats: bool = True,
-    split_rows: int = DEFAULT_SPLIT_ROWS,
 ) -> DataFrame:
     """Full-window summaries of typed events ``seq, ts_ms, ad_id, category, watched_pct``."""
     return summarize_scored(
         with_live_score(events),
         size,
         drop_repeats=drop_repeats,
-        split_rows=split_rows,
     )
 
 
 def open_windows(
     events: DataFrame,
     size: int = DEFAULT_WINDOW_SIZE,
-    *,
-    split_rows: int = DEFAULT_SPLIT_ROWS,
 ) -> DataFrame:
     """Per ad: distinct events, closed windows, and the count, score, newest time and first seq
     of the still-open window (its last ``events mod N`` events)."""
-    nb = number_within_key(
-        with_live_score(events).select("seq", "ad_id", "ts_ms", "score"),
-        "ad_id",
-        "seq",
-        drop_repeats=True,
-        with_key_rows=True,
-        split_rows=split_rows,
-    )
+    scored = with_live_score(events).select("seq", "ad_id", "ts_ms", "score")
+    numbered = number_within_key(scored, "ad_id", "seq", drop_repeats=True)
     closed_rows = F.floor(F.col(KEY_ROWS) / F.lit(size)) * F.lit(size)
-    flagged = nb.df.withColumn("_open", F.col(POSITION) >= closed_rows)
-    partial = flagged.groupBy(*nb.group_cols("ad_id")).agg(
+    flagged = numbered.withColumn("_open", F.col(POSITION) >= closed_rows)
+    totals = flagged.groupBy("ad_id").agg(
         F.count(F.lit(1)).alias("events"),
         F.sum(F.when(F.col("_open"), F.col("score"))).alias("open_score_sum"),
         F.max(F.when(F.col("_open"), F.col("ts_ms"))).alias("open_max_ts_ms"),
         F.min(F.when(F.col("_open"), F.col("seq"))).alias("open_first_seq"),
     )
-    if nb.split:
-        partial = partial.groupBy("ad_id").agg(
-            F.sum("events").alias("events"),
-            F.sum("open_score_sum").alias("open_score_sum"),
-            F.max("open_max_ts_ms").alias("open_max_ts_ms"),
-            F.min("open_first_seq").alias("open_first_seq"),
-        )
     events_n = F.col("events").cast("bigint")
-    return partial.select(
+    return totals.select(
         "ad_id",
         events_n.alias("events"),
         F.floor(events_n / F.lit(size)).cast("bigint").alias("full_windows"),

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from adpulse.functions.scores import SCORE_SUM_TYPE, is_click, live_score
 from adpulse.operators.numbering import KEY_ROWS, POSITION, number_within_key
 from adpulse.settings import (
-    DEFAULT_SPLIT_ROWS,
     DEFAULT_THRESHOLD,
     DEFAULT_WINDOW_SIZE,
 )
@@ -30,8 +29,6 @@ def exact_and_float_windows(
     events: DataFrame,
     size: int = DEFAULT_WINDOW_SIZE,
     threshold: float = DEFAULT_THRESHOLD,
-    *,
-    split_rows: int = DEFAULT_SPLIT_ROWS,
 ) -> DataFrame:
     """Full windows with both the exact and the float arithmetic, from one numbering pass."""
     scored = events.select(
@@ -42,17 +39,10 @@ def exact_and_float_windows(
         live_score(F.col("watched_pct")).alias("score"),
         _float_score(F.col("watched_pct")).alias("fscore"),
     )
-    nb = number_within_key(
-        scored,
-        "ad_id",
-        "seq",
-        drop_repeats=True,
-        with_key_rows=True,
-        split_rows=split_rows,
-    )
+    numbered = number_within_key(scored, "ad_id", "seq", drop_repeats=True)
     # Only rows of full windows travel to the per-window fold; an ad's open tail never does.
     closed_rows = F.floor(F.col(KEY_ROWS) / F.lit(size)) * F.lit(size)
-    with_no = nb.df.where(F.col(POSITION) < closed_rows).withColumn(
+    with_no = numbered.where(F.col(POSITION) < closed_rows).withColumn(
         "window_no", F.floor(F.col(POSITION) / F.lit(size)).cast("bigint")
     )
     windows = with_no.groupBy("ad_id", "window_no").agg(

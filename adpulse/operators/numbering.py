@@ -1,155 +1,52 @@
-"""Position of each row within its key, in a given order, without one task per hot key.
+"""Position of each row within its key, in a given order, for keys of any size.
 
-Counting windows need each ad's events numbered in arrival order. A plain
-``row_number() OVER (PARTITION BY ad_id ORDER BY seq)`` sends every event of an ad to a single
-task, and one ad may hold a third of all rows. Here:
-
-1. One aggregate over ``key`` finds keys with more than ``split_rows`` rows. There are at most
-   ``rows / split_rows`` of them.
-2. Each such key's rows are cut at quantiles of ``order``, so a part holds about ``split_rows``
-   rows however unevenly the values are spread; every other key stays whole as part 0.
-3. Rows are numbered within ``(key, part)``. A small per-part count table, prefix-summed per key,
-   turns the local number into the position within the whole key.
-
-The positions are exact whatever the split; the split only decides how work is spread.
-Repeated rows (same key and order value) can be dropped in the same pass: they sit next to each
-other after the sort, so ``lag`` finds them without another shuffle.
+Counting windows need each ad's events numbered in arrival order. A ``row_number`` over ``PARTITION BY ad_id``
+sends every event of an ad to a single task, and one ad may hold a third of all rows. Here the rows are cut into
+sorted ranges of about equal size, which a large key may span, and are written once with their place in that
+order. What turns the place into a position within the key is the same for all rows of a key in a range: a table
+of one row for each key and range, which Spark broadcasts if it is small.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adpulse.settings import DEFAULT_SPLIT_ROWS
+from adpulse.settings import fresh_folder
 
-PART = "_part"
 POSITION = "_k"
 KEY_ROWS = "_key_rows"
+_PLACE = "_place"
+# Spark's increasing ids hold the number of the range above this many bits.
+_RANGE_BITS = 33
 
 
-@dataclass
-class Numbered:
-    """Rows with ``_k`` (0-based position in the key) and ``_part``; ``split`` tells whether any
-    key was split, in which case aggregates over ``(key, ...)`` must first group by ``_part``."""
-
-    df: DataFrame
-    split: bool
-
-    def group_cols(self, key: str, *cols: str) -> list[str]:
-        return [key, *cols, PART] if self.split else [key, *cols]
+def number_within_key(df: DataFrame, key: str, order: str, *, drop_repeats: bool = False) -> DataFrame:
+    """Add ``_k``, the 0-based position of each row among its key's rows ordered by ``order``, and ``_key_rows``,
+    the number of rows of its key.
 
-
-def split_plan(df: DataFrame, key: str, order: str, split_rows: int) -> DataFrame | None:
-    """Keys to split, with the ``order`` values that end all parts but the last, or None if none
-    is hot.
-
-    The cuts are approximate quantiles: a part may exceed ``split_rows`` by a few percent, and by
-    the repeats of a single value. They are read once, so every use of the plan cuts alike.
+    With ``drop_repeats`` one row is kept of those with the same key and order value. ``key`` may be NULL; NULL is
+    a key of its own.
     """
-    hot = (
-        df.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") > F.lit(split_rows))
-        .select(F.col(key).alias("_split_key"), F.ceil(F.col("_rows") / split_rows).alias("_parts"))
+    path = fresh_folder(df.sparkSession, "numbered")
+    ranged = df.repartitionByRange(key, order)
+    if drop_repeats:
+        ranged = ranged.dropDuplicates([key, order])
+    placed = ranged.sortWithinPartitions(key, order).withColumn(_PLACE, F.monotonically_increasing_id())
+    placed.write.parquet(path)
+
+    rows = df.sparkSession.read.schema(placed.schema).parquet(path)
+    in_range = F.shiftright(_PLACE, _RANGE_BITS)
+    runs = rows.groupBy(F.col(key).alias("_run_key"), in_range.alias("_run_range")).agg(
+        F.min(_PLACE).alias("_first"), F.count(F.lit(1)).alias("_rows")
     )
-    most, keys = hot.agg(F.max("_parts"), F.collect_list(F.struct("_split_key", "_parts"))).first()
-    if not keys:
-        return None
-    spark = df.sparkSession
-    hot = spark.createDataFrame(keys, hot.schema)
-    grid = [i / most for i in range(1, most)]
-    cuts = (
-        df.join(hot, df[key].eqNullSafe(hot["_split_key"]))
-        .groupBy("_split_key", "_parts")
-        .agg(F.percentile_approx(F.col(order).cast("bigint"), grid, 20 * most).alias("_grid"))
-        .selectExpr(
-            "_split_key",
-            "array_distinct(transform(sequence(1L, _parts - 1),"
-            f" i -> _grid[int(i * {most} div _parts) - 1])) AS _cuts",
-        )
+    of_key = Window.partitionBy("_run_key")
+    before = F.sum("_rows").over(of_key.orderBy("_run_range")) - F.col("_rows")
+    runs = runs.select(
+        "_run_key",
+        "_run_range",
+        (before - F.col("_first")).alias("_shift"),
+        F.sum("_rows").over(of_key).alias(KEY_ROWS),
     )
-    return spark.createDataFrame(cuts.collect(), cuts.schema)
-
-
-def with_parts(df: DataFrame, key: str, order: str, plan: DataFrame) -> DataFrame:
-    """Add ``_part`` (how many cuts lie below a split key's row, 0 for other keys) and
-    ``_is_split``."""
-    return (
-        df.join(plan, df[key].eqNullSafe(plan["_split_key"]), "left")
-        .withColumns(
-            {
-                "_is_split": F.col("_cuts").isNotNull(),
-                PART: F.expr(
-                    f"CASE WHEN _cuts IS NULL THEN 0L"
-                    f" ELSE bigint(size(filter(_cuts, c -> c < `{order}`))) END"
-                ),
-            }
-        )
-        .drop("_split_key", "_cuts")
-    )
-
-
-def number_within_key(
-    df: DataFrame,
-    key: str,
-    order: str,
-    *,
-    drop_repeats: bool = False,
-    with_key_rows: bool = False,
-    split_rows: int = DEFAULT_SPLIT_ROWS,
-) -> Numbered:
-    """Add ``_k``, the 0-based position of each row among its key's rows ordered by ``order``.
-
-    With ``drop_repeats`` rows repeating an earlier row's (key, order) are removed and positions
-    count distinct order values. With ``with_key_rows`` each row also gets ``_key_rows``, the
-    number of (distinct) rows of its key. ``key`` may be NULL; NULL is a key of its own.
-    """
-    plan = split_plan(df, key, order, split_rows)
-    if plan is None:
-        parted = df.withColumn(PART, F.lit(0).cast("bigint"))
-        window_keys = [key]
-        offset = F.lit(0).cast("bigint")
-        key_rows = None
-    else:
-        parted = with_parts(df, key, order, plan)
-        hot_rows = parted.where(F.col("_is_split"))
-        counted = F.count_distinct(order) if drop_repeats else F.count(F.lit(1))
-        per_part = hot_rows.groupBy(key, PART).agg(counted.alias("_part_rows"))
-        by_key = Window.partitionBy(key)
-        offsets = per_part.select(
-            F.col(key).alias("_split_key"),
-            F.col(PART).alias("_off_part"),
-            (
-                F.sum("_part_rows").over(by_key.orderBy(PART)) - F.col("_part_rows")
-            ).alias("_offset"),
-            F.sum("_part_rows").over(by_key).alias("_split_key_rows"),
-        )
-        parted = parted.join(
-            offsets,
-            parted[key].eqNullSafe(offsets["_split_key"])
-            & (parted[PART] == offsets["_off_part"]),
-            "left",
-        ).drop("_split_key", "_off_part")
-        window_keys = [key, PART]
-        offset = F.coalesce(F.col("_offset"), F.lit(0).cast("bigint"))
-        key_rows = F.col("_split_key_rows")
-
-    ordered = Window.partitionBy(*window_keys).orderBy(order)
-    if drop_repeats:
-        local = parted.withColumns(
-            {
-                "_prev": F.lag(order).over(ordered),
-                "_r": F.dense_rank().over(ordered) - 1,
-            }
-        ).where(F.col("_prev").isNull() | (F.col("_prev") != F.col(order)))
-    else:
-        local = parted.withColumn("_r", F.row_number().over(ordered) - 1)
-    out = local.withColumn(POSITION, offset + F.col("_r"))
-    if with_key_rows:
-        whole = F.count(F.lit(1)).over(Window.partitionBy(*window_keys))
-        out = out.withColumn(KEY_ROWS, whole if key_rows is None else F.coalesce(key_rows, whole))
-    drop = ["_prev", "_r", "_offset", "_split_key_rows", "_is_split"]
-    return Numbered(out.drop(*[c for c in drop if c in out.columns]), plan is not None)
+    same = rows[key].eqNullSafe(runs["_run_key"]) & (in_range == runs["_run_range"])
+    return rows.join(runs, same).select(*df.columns, (F.col(_PLACE) + F.col("_shift")).alias(POSITION), KEY_ROWS)

@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adpulse.operators.numbering import PART, split_plan, with_parts
-from adpulse.settings import DEFAULT_SPLIT_ROWS
+from adpulse.operators.ranges import RANGE, cut_into_ranges
 
 # Exact type for adding stored double score sums: their shortest decimal form fits comfortably.
 EXACT_SUM = "decimal(38,12)"
@@ -49,80 +48,57 @@ def running_rollup_summaries(
     summaries: DataFrame,
     key: str = "category",
     first: str = "ad_id",
-    *,
-    split_rows: int = DEFAULT_SPLIT_ROWS,
 ) -> DataFrame:
     """Each distinct summary with its key's fold over summaries up to and including its own
     ``last_seq``.
 
-    A key with many summaries is split into ``last_seq`` ranges: each range is folded on its
-    own, and the fold of all earlier ranges (a small table) is added to its rows.
+    Summaries are cut into sorted ranges, which a large key may span. Each range is folded on its
+    own, and the fold of the key's earlier ranges (a small table) is added to its rows.
     """
     s = summaries.select("last_seq", key, "max_ts_ms", first, "score_sum", "n").distinct()
-    s = s.withColumn("_score", _exact("score_sum"))
-    plan = split_plan(s, key, "last_seq", split_rows)
-    if plan is None:
-        parted = s.withColumn(PART, F.lit(0).cast("bigint"))
-        window_keys = [key]
-    else:
-        parted = with_parts(s, key, "last_seq", plan)
-        window_keys = [key, PART]
+    ranged = cut_into_ranges(s.withColumn("_score", _exact("score_sum")), [key], ["last_seq"])
     running = (
-        Window.partitionBy(*window_keys)
+        Window.partitionBy(key, RANGE)
         .orderBy("last_seq")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    local = parted.select(
+    local = ranged.select(
         "last_seq",
         key,
-        PART,
+        RANGE,
         F.max("max_ts_ms").over(running).alias("_max_ts"),
         F.first(first).over(running).alias("_first"),
         F.sum("_score").over(running).alias("_score"),
         F.sum("n").over(running).alias("_n"),
         F.count(F.lit(1)).over(running).alias("_windows"),
     )
-    if plan is not None:
-        per_part = (
-            parted.where(F.col("_is_split"))
-            .groupBy(key, PART)
-            .agg(
-                F.max("max_ts_ms").alias("_p_max"),
-                F.min_by(first, "last_seq").alias("_p_first"),
-                F.sum("_score").alias("_p_score"),
-                F.sum("n").alias("_p_n"),
-                F.count(F.lit(1)).alias("_p_windows"),
-            )
-        )
-        before = (
-            Window.partitionBy(key)
-            .orderBy(PART)
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        carry = per_part.select(
-            F.col(key).alias("_carry_key"),
-            F.col(PART).alias("_carry_part"),
-            F.max("_p_max").over(before).alias("_c_max"),
-            F.first("_p_first").over(before).alias("_c_first"),
-            F.sum("_p_score").over(before).alias("_c_score"),
-            F.sum("_p_n").over(before).alias("_c_n"),
-            F.sum("_p_windows").over(before).alias("_c_windows"),
-        )
-        local = local.join(
-            carry,
-            local[key].eqNullSafe(carry["_carry_key"]) & (local[PART] == carry["_carry_part"]),
-            "left",
-        )
-        has_carry = F.col("_c_windows").isNotNull()
-        local = local.select(
-            "last_seq",
-            key,
-            F.greatest("_max_ts", "_c_max").alias("_max_ts"),
-            F.when(has_carry, F.col("_c_first")).otherwise(F.col("_first")).alias("_first"),
-            (F.col("_score") + F.coalesce("_c_score", F.lit(0))).alias("_score"),
-            (F.col("_n") + F.coalesce("_c_n", F.lit(0))).alias("_n"),
-            (F.col("_windows") + F.coalesce("_c_windows", F.lit(0))).alias("_windows"),
-        )
+    per_range = ranged.groupBy(key, RANGE).agg(
+        F.max("max_ts_ms").alias("_p_max"),
+        F.min_by(first, "last_seq").alias("_p_first"),
+        F.sum("_score").alias("_p_score"),
+        F.sum("n").alias("_p_n"),
+        F.count(F.lit(1)).alias("_p_windows"),
+    )
+    before = Window.partitionBy(key).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_range.select(
+        F.col(key).alias("_carry_key"),
+        F.col(RANGE).alias("_carry_range"),
+        F.max("_p_max").over(before).alias("_c_max"),
+        F.first("_p_first").over(before).alias("_c_first"),
+        F.sum("_p_score").over(before).alias("_c_score"),
+        F.sum("_p_n").over(before).alias("_c_n"),
+        F.sum("_p_windows").over(before).alias("_c_windows"),
+    ).where(F.col("_c_windows").isNotNull())
+    same = local[key].eqNullSafe(carry["_carry_key"]) & (local[RANGE] == carry["_carry_range"])
+    local = local.join(carry, same, "left").select(
+        "last_seq",
+        key,
+        F.greatest("_max_ts", "_c_max").alias("_max_ts"),
+        F.when(F.col("_c_windows").isNotNull(), F.col("_c_first")).otherwise(F.col("_first")).alias("_first"),
+        (F.col("_score") + F.coalesce("_c_score", F.lit(0))).alias("_score"),
+        (F.col("_n") + F.coalesce("_c_n", F.lit(0))).alias("_n"),
+        (F.col("_windows") + F.coalesce("_c_windows", F.lit(0))).alias("_windows"),
+    )
     return local.select(
         "last_seq",
         key,

@@ -66,8 +66,8 @@ def ad_load(
     size: int = DEFAULT_WINDOW_SIZE,
     split_rows: int = DEFAULT_SPLIT_ROWS,
 ) -> DataFrame:
-    """Per ad: events, closed and open window counts, the number of arrival ranges the
-    skew-safe numbering would cut it into, its ``seq`` span and newest event time.
+    """Per ad: events, closed and open window counts, how many tasks of ``split_rows`` events it
+    fills, its ``seq`` span and newest event time.
 
     A plain ``groupBy``: partial aggregation runs before the shuffle, so a hot ad costs one
     row per task, not one task.

@@ -9,7 +9,7 @@ from adpulse.operators import count_windows as cw
 from adpulse.operators import events as ev
 from adpulse.operators import profiles as pr
 from adpulse.operators import trends as tr
-from adpulse.settings import DEFAULT_SPLIT_ROWS, DEFAULT_WINDOW_SIZE, fresh_folder
+from adpulse.settings import DEFAULT_WINDOW_SIZE, fresh_folder
 from adpulse.sinks.files import write_text_lines
 from adpulse.sources.tables import read_table
 
@@ -38,19 +38,15 @@ def count_windows_job(
     spark: SparkSession,
     tables_dir: str,
     size: int = DEFAULT_WINDOW_SIZE,
-    split_rows: int = DEFAULT_SPLIT_ROWS,
 ) -> DataFrame:
     """Each distinct event's tumbling count window of N within its ad, in seq order."""
-    return cw.count_windows(
-        _events(spark, tables_dir), size, split_rows=split_rows
-    )
+    return cw.count_windows(_events(spark, tables_dir), size)
 
 
 def summarize_windows_job(
     spark: SparkSession,
     tables_dir: str,
     size: int = DEFAULT_WINDOW_SIZE,
-    split_rows: int = DEFAULT_SPLIT_ROWS,
 ) -> DataFrame:
     """One summary per full count window of each ad: exact score total, count, newest time,
     last category."""
@@ -58,7 +54,6 @@ def summarize_windows_job(
         _events(spark, tables_dir),
         size,
         drop_repeats=True,
-        split_rows=split_rows,
     )
 
 
@@ -66,12 +61,9 @@ def open_windows_job(
     spark: SparkSession,
     tables_dir: str,
     size: int = DEFAULT_WINDOW_SIZE,
-    split_rows: int = DEFAULT_SPLIT_ROWS,
 ) -> DataFrame:
     """Per ad: closed windows and what the still-open window holds."""
-    return cw.open_windows(
-        _events(spark, tables_dir), size, split_rows=split_rows
-    )
+    return cw.open_windows(_events(spark, tables_dir), size)
 
 
 def category_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -74,22 +74,19 @@ def log_throughput_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return qa.log_throughput(_log(spark, tables_dir))
 
 
-def _log_summaries(spark, tables_dir, size, split_rows) -> DataFrame:
+def _log_summaries(spark, tables_dir, size) -> DataFrame:
     events = el.decode_log_events(_log(spark, tables_dir))
     # Log records are unique per (partition, offset): retries are separate events, kept.
-    return cw.summarize_windows(
-        events, size, drop_repeats=False, split_rows=split_rows
-    )
+    return cw.summarize_windows(events, size, drop_repeats=False)
 
 
 def log_window_summaries_job(
     spark: SparkSession,
     tables_dir: str,
     size: int = DEFAULT_WINDOW_SIZE,
-    split_rows: int = DEFAULT_SPLIT_ROWS,
 ) -> DataFrame:
     """Every full count window of every ad, straight from the log."""
-    return _log_summaries(spark, tables_dir, size, split_rows)
+    return _log_summaries(spark, tables_dir, size)
 
 
 def engaged_windows_job(
@@ -97,10 +94,9 @@ def engaged_windows_job(
     tables_dir: str,
     size: int = DEFAULT_WINDOW_SIZE,
     threshold: float = DEFAULT_THRESHOLD,
-    split_rows: int = DEFAULT_SPLIT_ROWS,
 ) -> DataFrame:
     """Full log windows whose mean score is strictly above the threshold."""
-    summaries = _log_summaries(spark, tables_dir, size, split_rows)
+    summaries = _log_summaries(spark, tables_dir, size)
     return rp.filter_engaged(summaries, threshold)
 
 
@@ -110,10 +106,9 @@ def keyed_latency_report_job(
     size: int = DEFAULT_WINDOW_SIZE,
     threshold: float = DEFAULT_THRESHOLD,
     now_ms: int = AS_OF_MS,
-    split_rows: int = DEFAULT_SPLIT_ROWS,
 ) -> DataFrame:
     """The latency report of engaged log windows, keeping ad ID and window number."""
-    engaged = engaged_windows_job(spark, tables_dir, size, threshold, split_rows)
+    engaged = engaged_windows_job(spark, tables_dir, size, threshold)
     return rp.latency_report(engaged, now_ms, keep=["ad_id", "window_no"])
 
 
@@ -124,7 +119,6 @@ def ad_engagement_job(
     threshold: float = DEFAULT_THRESHOLD,
     now_ms: int = AS_OF_MS,
     out_dir: str | None = None,
-    split_rows: int = DEFAULT_SPLIT_ROWS,
 ) -> DataFrame:
     """The whole engagement job in batch.
 
@@ -135,7 +129,7 @@ def ad_engagement_job(
     out = out_dir or fresh_folder(spark, "ad_engagement")
     log = _log(spark, tables_dir)
     write_parquet(qa.quarantine_records(log), f"{out}/quarantine")
-    summaries = _log_summaries(spark, tables_dir, size, split_rows)
+    summaries = _log_summaries(spark, tables_dir, size)
     report = rp.latency_report(rp.filter_engaged(summaries, threshold), now_ms)
     write_parquet(report, f"{out}/report_rows")
     rows = spark.read.parquet(f"{out}/report_rows")
@@ -147,10 +141,9 @@ def category_rollup_job(
     spark: SparkSession,
     tables_dir: str,
     size: int = DEFAULT_WINDOW_SIZE,
-    split_rows: int = DEFAULT_SPLIT_ROWS,
 ) -> DataFrame:
     """Every full log window, folded per category (no threshold)."""
-    summaries = _log_summaries(spark, tables_dir, size, split_rows)
+    summaries = _log_summaries(spark, tables_dir, size)
     return ru.rollup_summaries(summaries, ["category"], "ad_id", exact_sum=True).select(
         "category",
         "max_ts_ms",
@@ -166,14 +159,13 @@ def backfill_summary_table_job(
     tables_dir: str,
     size: int = DEFAULT_WINDOW_SIZE,
     table_dir: str | None = None,
-    split_rows: int = DEFAULT_SPLIT_ROWS,
 ) -> DataFrame:
     """Upsert every full log window into a durable summary table keyed by (ad_id, window_no).
 
     A row whose key exists replaces the old one. Rows that are stored already are not written again,
     so reruns leave the table as it is.
     """
-    summaries = _log_summaries(spark, tables_dir, size, split_rows)
+    summaries = _log_summaries(spark, tables_dir, size)
     table, keys = table_dir or fresh_folder(spark, "summary_table"), ["ad_id", "window_no"]
     version = last_version(spark, table)
     changed = summaries.subtract(rows_at(spark, table, keys, summaries.schema, version))
@@ -185,13 +177,10 @@ def float_window_summaries_job(
     spark: SparkSession,
     tables_dir: str,
     size: int = DEFAULT_WINDOW_SIZE,
-    split_rows: int = DEFAULT_SPLIT_ROWS,
 ) -> DataFrame:
     """Log windows recomputed with 32-bit float sums and means, as earlier runs computed them."""
     events = el.decode_log_events(_log(spark, tables_dir))
-    return fm.float_window_summaries(
-        events, size, split_rows=split_rows
-    )
+    return fm.float_window_summaries(events, size)
 
 
 def threshold_flips_job(
@@ -199,13 +188,10 @@ def threshold_flips_job(
     tables_dir: str,
     size: int = DEFAULT_WINDOW_SIZE,
     threshold: float = DEFAULT_THRESHOLD,
-    split_rows: int = DEFAULT_SPLIT_ROWS,
 ) -> DataFrame:
     """Log windows where float arithmetic and the exact sum disagree on passing the threshold."""
     events = el.decode_log_events(_log(spark, tables_dir))
-    return fm.threshold_flips(
-        events, size, threshold=threshold, split_rows=split_rows
-    )
+    return fm.threshold_flips(events, size, threshold=threshold)
 
 
 def engagement_trend_job(
@@ -213,13 +199,12 @@ def engagement_trend_job(
     tables_dir: str,
     size: int = DEFAULT_WINDOW_SIZE,
     threshold: float = DEFAULT_THRESHOLD,
-    split_rows: int = DEFAULT_SPLIT_ROWS,
 ) -> DataFrame:
     """Engaged-window share per category and UTC day of the window's newest event, from the log.
 
     Follows how engagement moves over the week without fixing one ad or one window.
     """
-    summaries = _log_summaries(spark, tables_dir, size, split_rows)
+    summaries = _log_summaries(spark, tables_dir, size)
     return tr.engagement_trend(summaries, threshold)
 
 
@@ -232,9 +217,9 @@ def hot_ad_report_job(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Ads holding at least ``min_share`` of the log's well-formed events, with their closed and
-    open windows and how many arrival ranges the numbering cuts them into.
+    open windows and how many tasks of ``split_rows`` events they fill.
 
-    Use it to choose ``split_rows`` and the shuffle partition count for a run. The per-ad load
+    Use it to choose the shuffle partition count for a run. The per-ad load
     table (one row per ad) is written once under ``out_dir``, so the log is scanned once; the
     grand total is summed from that small table.
     """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,15 +20,21 @@ PARTITION_SLOTS = 65536
 # Report time for batch reports when none is given: 2027-01-01 00:00:00 UTC, so reruns agree.
 AS_OF_MS = 1_798_761_600_000
 
-# A key with more rows than this is split into arrival ranges before any per-key ordering.
+# Events that one task should hold at most, for sizing a run.
 DEFAULT_SPLIT_ROWS = 1_000_000
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and job output (``spark.checkpoint.dir``)."""
+    """The cluster's shared folder for checkpoints and job output (``spark.checkpoint.dir``).
+
+    A local session without one gets a new temporary folder.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="adpulse-work-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: point it at a folder every executor can reach"

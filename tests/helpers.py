@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from contextlib import contextmanager
 from decimal import Decimal
 
 import duckdb
@@ -55,3 +56,14 @@ def assert_same_rows(spark_df, con, sql: str):
     assert len(got) == len(want), (len(got), len(want))
     mismatch = [(a, b) for a, b in zip(got, want) if a != b]
     assert not mismatch, mismatch[:3]
+
+
+@contextmanager
+def many_ranges(spark):
+    """Keep small shuffles in as many parts as large ones, so that keys span several sorted ranges."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, "false")
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)

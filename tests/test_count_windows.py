@@ -7,7 +7,7 @@ from adpulse.operators import count_windows as cw
 from adpulse.operators import reports as rp
 from adpulse.operators.events import parse_lines
 from tests.fixtures import NOW_MS, REPORT_LINES, WINDOW_SUMMARIES, window_lines_df
-from tests.helpers import rows_of_spark
+from tests.helpers import many_ranges, rows_of_spark
 
 
 def _events(spark):
@@ -26,8 +26,8 @@ def test_golden_summaries(spark):
 
 
 def test_golden_summaries_with_every_ad_split(spark):
-    df = cw.summarize_windows(_events(spark), 3, split_rows=1)
-    assert _summary_set(df) == WINDOW_SUMMARIES
+    with many_ranges(spark):
+        assert _summary_set(cw.summarize_windows(_events(spark), 3)) == WINDOW_SUMMARIES
 
 
 def test_report_lines_and_threshold(spark, scratch):
@@ -57,17 +57,11 @@ def test_count_windows_positions(spark):
 def test_split_equals_whole_on_real_tables(spark, data_root):
     for sf in ["sf0.01", "odd"]:
         events = spark.read.parquet(f"{data_root}/{sf}/ad_events.parquet")
-        for size in (7, 50):
-            whole = cw.summarize_windows(events, size)
-            split = cw.summarize_windows(events, size, split_rows=40)
-            assert rows_of_spark(whole) == rows_of_spark(split)
-            assert whole.count() > 0
-        cw_whole = cw.count_windows(events, 13)
-        cw_split = cw.count_windows(events, 13, split_rows=25)
-        assert rows_of_spark(cw_whole) == rows_of_spark(cw_split)
-        ow_whole = cw.open_windows(events, 13)
-        ow_split = cw.open_windows(events, 13, split_rows=25)
-        assert rows_of_spark(ow_whole) == rows_of_spark(ow_split)
+        for operator, size in ((cw.summarize_windows, 7), (cw.summarize_windows, 50), (cw.count_windows, 13), (cw.open_windows, 13)):
+            whole = rows_of_spark(operator(events, size))
+            with many_ranges(spark):
+                assert rows_of_spark(operator(events, size)) == whole
+            assert whole
 
 
 def test_windows_per_ad_is_count_div_n(spark, data_root):
@@ -84,20 +78,32 @@ def test_windows_per_ad_is_count_div_n(spark, data_root):
         assert windows.get(ad, 0) == c // size
 
 
-def test_plan_has_one_exchange_and_no_python(spark, data_root):
+def test_events_are_numbered_without_a_window_over_them(spark, data_root):
+    """Only the small table of keys and ranges is ordered by key; no task gets all events of an ad."""
     events = spark.read.parquet(f"{data_root}/sf0.01/ad_events.parquet")
-    plan = cw.summarize_windows(events, 50, drop_repeats=True)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning") == 1
+    plan = cw.summarize_windows(events, 50)._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if line.lstrip(" :+-").startswith("Window ")]
+    assert windows and all("[_run_key#" in line for line in windows)
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
-def test_hot_ads_of_the_log_are_cut_by_event_count(spark, data_root):
-    from adpulse.operators.numbering import PART, number_within_key, split_plan, with_parts
+def test_hot_ads_of_the_log_are_numbered_in_many_tasks(spark, data_root):
+    from pyspark.sql import Window
+
+    from adpulse.operators.numbering import KEY_ROWS, POSITION, number_within_key
     from adpulse.sources import event_log as el
 
     log = spark.read.parquet(f"{data_root}/sf0.1/ad_log.parquet")
     events = el.decode_log_events(log).select("ad_id", "seq").cache()
-    parts = with_parts(events, "ad_id", "seq", split_plan(events, "ad_id", "seq", 1000))
-    assert parts.where("_is_split").groupBy("ad_id", PART).count().agg({"count": "max"}).first()[0] <= 2000
-    split, whole = (number_within_key(events, "ad_id", "seq", split_rows=n).df.select("ad_id", "seq", "_k") for n in (1000, 10**9))
-    assert split.exceptAll(whole).count() == 0 and split.count() == whole.count()
+    with many_ranges(spark):
+        found = number_within_key(events, "ad_id", "seq")
+    sizes = [spark.read.parquet(f).count() for f in found.inputFiles()]
+    assert len(sizes) == 8 and max(sizes) < 2 * sum(sizes) / len(sizes)
+    of_ad = Window.partitionBy("ad_id")
+    plain = events.select(
+        "ad_id",
+        "seq",
+        (F.row_number().over(of_ad.orderBy("seq")) - 1).cast("bigint").alias(POSITION),
+        F.count("*").over(of_ad).alias(KEY_ROWS),
+    )
+    assert found.exceptAll(plain).count() == 0 and found.count() == plain.count()

@@ -14,7 +14,7 @@ from adpulse.plans import partial_jobs as P
 from adpulse.sinks import versions
 from adpulse.sinks.versions import last_version, rows_at, write_version
 from tests.fixtures import window_lines_df
-from tests.helpers import rows_of_spark
+from tests.helpers import many_ranges, rows_of_spark
 
 
 def _events(spark):
@@ -93,8 +93,9 @@ def test_merge_is_independent_of_grouping(spark, data_root):
 def test_running_rollup_split_equals_whole(spark, data_root):
     s = spark.read.parquet(f"{data_root}/odd/window_summaries.parquet")
     whole = ru.running_rollup_summaries(s)
-    split = ru.running_rollup_summaries(s, split_rows=4)
-    assert rows_of_spark(whole) == rows_of_spark(split)
+    with many_ranges(spark):
+        split = rows_of_spark(ru.running_rollup_summaries(s))
+    assert rows_of_spark(whole) == split
     last = {r.category: r for r in whole.collect()}
     folded = {r.category: r for r in ru.rollup_summaries(s).collect()}
     for cat, f in folded.items():

@@ -1,11 +1,13 @@
 """Count windows against a brute-force model on generated events (copies, NULL ads, splits)."""
 
+from contextlib import nullcontext
 from decimal import Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from adpulse.operators import count_windows as cw
+from tests.helpers import many_ranges
 
 ADS = st.sampled_from(["a", "b", "B", " a", None])
 EVENT = st.tuples(
@@ -38,19 +40,20 @@ def brute_force(rows, size):
 
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=st.lists(EVENT, min_size=0, max_size=40), size=st.integers(1, 5), split=st.integers(1, 8))
-def test_summaries_match_brute_force(spark, rows, size, split):
+@given(rows=st.lists(EVENT, min_size=0, max_size=40), size=st.integers(1, 5))
+def test_summaries_match_brute_force(spark, rows, size):
     # Make copies consistent: a seq always carries the same event.
     first = {}
     rows = [first.setdefault(r[0], r) for r in rows]
     schema = "seq bigint, ad_id string, ts_ms bigint, category string, watched_pct double"
     df = spark.createDataFrame(rows, schema).repartition(3)
     want = brute_force(rows, size)
-    for split_rows in (1_000_000, split):
-        got = {
-            (r.ad_id, r.window_no, r.last_seq, r.max_ts_ms, r.category, float(r.score_sum), r.n)
-            for r in cw.summarize_windows(df, size, split_rows=split_rows).collect()
-        }
+    for ranges in (nullcontext(), many_ranges(spark)):
+        with ranges:
+            got = {
+                (r.ad_id, r.window_no, r.last_seq, r.max_ts_ms, r.category, float(r.score_sum), r.n)
+                for r in cw.summarize_windows(df, size).collect()
+            }
         assert got == want
 
 
@@ -58,11 +61,10 @@ def test_summaries_match_brute_force(spark, rows, size, split):
 @given(
     rows=st.lists(EVENT, min_size=0, max_size=30),
     size=st.integers(1, 4),
-    split=st.integers(1, 6),
     cuts=st.lists(st.integers(0, 60), max_size=3),
     resend=st.integers(0, 4),
 )
-def test_stream_batches_match_brute_force(spark, rows, size, split, cuts, resend):
+def test_stream_batches_match_brute_force(spark, rows, size, cuts, resend):
     """Micro-batches cut by seq, each re-sending copies of the previous batch's last rows."""
     import tempfile
 
@@ -76,9 +78,10 @@ def test_stream_batches_match_brute_force(spark, rows, size, split, cuts, resend
         batches[i] = batches[i] + sorted(batches[i - 1], key=lambda r: r[0])[-resend:] if resend else batches[i]
     schema = "seq bigint, ad_id string, ts_ms bigint, category string, watched_pct double"
     work = tempfile.mkdtemp(prefix="adpulse-test-")
-    each = window_batches(work, size, drop_replayed=True, split_rows=split)
-    for batch_id, batch in enumerate(batches):
-        each(spark.createDataFrame(batch, schema).repartition(2), batch_id)
+    each = window_batches(work, size, drop_replayed=True)
+    with many_ranges(spark):
+        for batch_id, batch in enumerate(batches):
+            each(spark.createDataFrame(batch, schema).repartition(2), batch_id)
     got = {
         (r.ad_id, r.window_no, r.last_seq, r.max_ts_ms, r.category, float(r.score_sum), r.n)
         for r in closed_windows(spark, work).collect()
