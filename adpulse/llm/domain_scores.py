@@ -32,6 +32,8 @@ HELD_WORDS = 1_000_000
 # Word pairs and texts that a task gathers before it deals them; a text's number has 16 bits.
 HELD_PAIRS, HELD_TEXTS = 1_000_000, 60_000
 PARTS_PER_TASK = 8
+# Bits that show which documents can be in the target: 8 MB, whatever its size.
+FILTER_BITS = 1 << 26
 _END, _LOW = np.uint64(1), np.uint64(0xFFFFFFFF)
 
 
@@ -101,6 +103,29 @@ def pair_losses(pairs: np.ndarray, words: np.ndarray, total: float, vocabulary:
     return np.log2(words * scale + PRIOR) - np.log2(pairs * scale + PRIOR * single)
 
 
+def _marked(docs: DataFrame, target: DataFrame) -> DataFrame:
+    """``docs`` with ``chosen``: whether ``target`` has their ``doc_id``.
+
+    A join would shuffle all texts. Here only those documents are joined whose hashed id is among the target's;
+    a large target fills more of the bitmap, which lets more of the others through to the join.
+    """
+    chosen = target.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType)).distinct()
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)) + 1
+    bitmaps = chosen.groupBy(F.bitmap_bucket_number(slot).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("_bits")
+    )
+    bitmaps = stored(bitmaps, "target-ids")
+    place = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    possible = F.coalesce(F.getbit(byte, F.pmod(place, F.lit(8)).cast("int")) == 1, F.lit(False))
+    looked_up = docs.join(F.broadcast(bitmaps), F.bitmap_bucket_number(slot) == F.col("_bucket"), "left")
+    looked_up = looked_up.select(*docs.columns, possible.alias("_possible"))
+    others = looked_up.where("not _possible").select(*docs.columns, F.lit(False).alias("chosen"))
+    # A merge join at every size: its order is the same if a lost task runs again.
+    joined = looked_up.where("_possible").join(chosen.withColumn("chosen", F.lit(True)).hint("merge"), "doc_id", "left")
+    return others.unionByName(joined.select(*docs.columns, F.coalesce("chosen", F.lit(False)).alias("chosen")))
+
+
 def score_by_domain(docs: DataFrame, target: DataFrame) -> DataFrame:
     """Score each document by its loss per word under the target model less that under the background.
 
@@ -110,9 +135,7 @@ def score_by_domain(docs: DataFrame, target: DataFrame) -> DataFrame:
     that are null or have no words get null losses and score.
     """
     spark = docs.sparkSession
-    chosen = target.select("doc_id").distinct().withColumn("chosen", F.lit(True))
-    docs = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(chosen, "doc_id", "left")
-    docs = docs.withColumn("chosen", F.coalesce("chosen", F.lit(False)))
+    docs = _marked(docs.select("doc_id", F.col("text").cast("string").alias("text")), target)
     counted = docs.select("text", "chosen").mapInArrow(_count_words, "word long, n long, wanted long")
     counts = stored(counted.groupBy("word").agg(F.sum("n").alias("n"), F.sum("wanted").alias("wanted")), "word-counts")
     vocabulary, total, wanted = counts.select(F.count("*"), F.sum("n"), F.sum("wanted")).first()

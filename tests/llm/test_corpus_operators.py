@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from adpulse.llm import language_id, token_archive
+from adpulse.llm import domain_scores, language_id, token_archive
 from adpulse.llm.archive_fixity import audit_replicas, warc_records
 from adpulse.llm.benchmark_leaks import find_benchmark_leaks
 from adpulse.llm.domain_scores import score_by_domain
@@ -279,6 +279,17 @@ def test_domain_scores_prefer_the_target(docs, spark):
     assert found[60].score is None and found[61].n_words == 0
 
 
+@pytest.mark.parametrize("bits", [8, 1 << 26])
+def test_target_documents_are_told_apart(spark, monkeypatch, bits):
+    """Null and repeated ids, and a bitmap so small that other ids fall on the target's bits."""
+    monkeypatch.setattr(domain_scores, "FILTER_BITS", bits)
+    ids = [None, *range(300), 7, 8]
+    docs = spark.createDataFrame([(k, f"text {k}") for k in ids], "doc_id long, text string")
+    target = spark.createDataFrame([(k,) for k in [None, 3, 7, 7, 150, 999]], "doc_id int")
+    found = [tuple(r) for r in domain_scores._marked(docs, target).collect()]
+    assert sorted(found, key=repr) == sorted(((k, f"text {k}", k in (3, 7, 150)) for k in ids), key=repr)
+
+
 def test_domain_losses_match_counts_of_all_pairs(spark, rows, docs):
     """More distinct words than any fixed vocabulary of a few thousand, and each of them counts."""
     more = [(1000 + k, " ".join(f"w{k * 20 + i}" for i in range(30)), None, None, 1) for k in range(200)]
