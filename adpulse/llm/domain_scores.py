@@ -31,7 +31,8 @@ PRIOR = 20.0
 HELD_WORDS = 1_000_000
 # Word pairs and texts that a task gathers before it deals them; a text's number has 16 bits.
 HELD_PAIRS, HELD_TEXTS = 1_000_000, 60_000
-PARTS_PER_TASK = 8
+# Shares of its word pairs that a task weighs one after the other.
+PARTS_PER_TASK = 2
 # Bits that show which documents can be in the target: 8 MB, whatever its size.
 FILTER_BITS = 1 << 26
 _END, _LOW = np.uint64(1), np.uint64(0xFFFFFFFF)
@@ -144,7 +145,8 @@ def score_by_domain(docs: DataFrame, target: DataFrame) -> DataFrame:
     top["word"] = top["word"].to_numpy(np.int64).view(np.uint64)
     top = top.sort_values("word")
     frequent = spark.sparkContext.broadcast(tuple(top[c].to_numpy() for c in ("word", "n", "wanted")))
-    parts = PARTS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = PARTS_PER_TASK * tasks
     kind = docs.schema["doc_id"].dataType.simpleString()
     names = ["part", "chunk", "texts", "keys", "counts", "ids"]
 
@@ -238,7 +240,7 @@ def score_by_domain(docs: DataFrame, target: DataFrame) -> DataFrame:
 
     payload = f"chunk long, texts binary, counts binary, ids array<{kind}>"
     dealt = docs.mapInArrow(deal, f"part int, chunk long, texts binary, keys binary, counts binary, ids array<{kind}>")
-    weighed = dealt.repartition("part").mapInArrow(weigh, payload)
+    weighed = dealt.repartitionById(tasks, "part").mapInArrow(weigh, payload)
     return weighed.repartition("chunk").mapInArrow(
         score, f"doc_id {kind}, n_words long, target_loss double, background_loss double, score double"
     )
