@@ -39,7 +39,7 @@ def exact_and_float_windows(
         live_score(F.col("watched_pct")).alias("score"),
         _float_score(F.col("watched_pct")).alias("fscore"),
     )
-    numbered = number_within_key(scored, "ad_id", "seq", drop_repeats=True)
+    numbered = number_within_key(scored, "ad_id", "seq", drop_repeats=True, min_rows=size)
     # Only rows of full windows travel to the per-window fold; an ad's open tail never does.
     closed_rows = F.floor(F.col(KEY_ROWS) / F.lit(size)) * F.lit(size)
     with_no = numbered.where(F.col(POSITION) < closed_rows).withColumn(

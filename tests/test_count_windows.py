@@ -107,3 +107,21 @@ def test_hot_ads_of_the_log_are_numbered_in_many_tasks(spark, data_root):
         F.count("*").over(of_ad).alias(KEY_ROWS),
     )
     assert found.exceptAll(plain).count() == 0 and found.count() == plain.count()
+
+
+def test_ranges_do_not_grow_with_the_table(spark, monkeypatch):
+    """Twice as many events are cut into twice as many ranges; small ads are left out if asked."""
+    from adpulse.operators import numbering
+
+    monkeypatch.setattr(numbering, "RANGE_ROWS", 500)
+    for n in (2_000, 4_000):
+        events = spark.range(n).select(
+            F.when(F.col("id") % 4 > 0, "hot").when(F.col("id") % 100 > 0, "warm").alias("ad_id"), F.col("id").alias("seq")
+        )
+        found = numbering.number_within_key(events, "ad_id", "seq", min_rows=n // 50)
+        assert len(found.inputFiles()) >= n // 500
+        positions = {}
+        for r in found.orderBy("seq").collect():
+            positions.setdefault((r.ad_id, r[numbering.KEY_ROWS]), []).append(r[numbering.POSITION])
+        sizes = {"hot": n * 3 // 4, "warm": n * 6 // 25}
+        assert positions == {(ad, k): list(range(k)) for ad, k in sizes.items()}
