@@ -1,11 +1,14 @@
 """Count windows: golden summaries, reports, and split-versus-whole equivalence."""
 
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
 from adpulse.functions.text import _plain_shortest
 from adpulse.operators import count_windows as cw
 from adpulse.operators import reports as rp
 from adpulse.operators.events import parse_lines
+from adpulse.streaming.count_window_table import OPEN_WINDOW_SCHEMA, window_totals
 from tests.fixtures import NOW_MS, REPORT_LINES, WINDOW_SUMMARIES, window_lines_df
 from tests.helpers import many_ranges, rows_of_spark
 
@@ -125,3 +128,19 @@ def test_ranges_do_not_grow_with_the_table(spark, monkeypatch):
             positions.setdefault((r.ad_id, r[numbering.KEY_ROWS]), []).append(r[numbering.POSITION])
         sizes = {"hot": n * 3 // 4, "warm": n * 6 // 25}
         assert positions == {(ad, k): list(range(k)) for ad, k in sizes.items()}
+
+
+def test_events_are_added_up_before_any_sort(spark):
+    """Only totals are sorted to find a window's last category, which may be NULL."""
+    event = "seq long, ad_id string, ts_ms long, category string, score decimal(11,9)"
+    rows = [(seq, "a", seq, None if seq == 3 else f"c{seq}", Decimal(1)) for seq in range(7)]
+    scored = spark.createDataFrame(rows, event)
+    nothing_open = spark.createDataFrame([], OPEN_WINDOW_SCHEMA)
+    batch, stream = cw.summarize_scored(scored, 2), window_totals(scored, nothing_open, 2)
+    categories = {0: "c1", 1: None, 2: "c5"}
+    assert {r.window_no: r.category for r in batch.collect()} == categories
+    assert {r.window_no: r.category for r in stream.collect()} == categories | {3: "c6"}
+    for found in (batch, stream):
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+        below_sorted = plan.rpartition("SortAggregate")[2].partition("Join")[0]
+        assert "HashAggregate" in below_sorted
