@@ -9,6 +9,7 @@ the item and, if the item was reworded, by its answer.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,7 @@ from adpulse.llm.text_arrays import Words, find_words, text_buffers, text_slices
 FEATURES, RANK = 1 << 14, 64
 # A passage is two neighbouring steps of words, so passages overlap by half.
 STEP_WORDS = 12
+STEPS_AT_ONCE = 256
 # Low enough for items that keep half of their words, which a passage then shares with other text.
 COSINE = 0.2
 # A candidate passage must hold this share of the item passage's squared TF-IDF weight.
@@ -48,13 +50,29 @@ def _steps(words: Words) -> tuple[np.ndarray, np.ndarray]:
 def _step_sums(table: np.ndarray, features: np.ndarray, begin: np.ndarray) -> np.ndarray:
     """Sum of the table's rows for the words of each step."""
     end = np.append(begin[1:], len(features))
-    total = table[features[begin]]
-    for step in range(1, STEP_WORDS):
-        here = np.flatnonzero(begin + step < end)
-        total[here] += table[features[begin[here] + step]]
+    total = np.empty((len(begin), table.shape[1]), table.dtype)
+    # Few steps at a time, so that their rows stay in the processor's cache.
+    for low in range(0, len(begin), STEPS_AT_ONCE):
+        here = slice(low, low + STEPS_AT_ONCE)
+        sums, at, stop = total[here], begin[here], end[here]
+        table.take(features[at], axis=0, out=sums, mode="clip")
+        rows = np.empty_like(sums)
+        for step in range(1, STEP_WORDS):
+            table.take(features.take(at + step, mode="clip"), axis=0, out=rows, mode="clip")
+            rows[at + step >= stop] = 0
+            sums += rows
     return total
 
 
+def _pair_up(steps: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Passages from their steps: each step's row plus the next one's, if that is in the same text."""
+    last = np.flatnonzero(text[1:] != text[:-1])
+    alone = steps[last]
+    steps[:-1] += steps[1:]
+    steps[last] = alone
+    return steps
+
+
 def _random_matrix() -> np.ndarray:
     return np.random.default_rng(7).standard_normal((FEATURES, RANK), dtype=np.float32)
 
@@ -69,7 +87,12 @@ def _count_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for _, data, at in text_slices(batches, "text"):
         words = find_words(data, at, fold_case=True)
         begin = _steps(words)[0]
-        seen += np.bincount(np.unique(_passage_of(begin, words) << 14 | _features(words)) & (FEATURES - 1), minlength=FEATURES)
+        held = _passage_of(begin, words) << 14 | _features(words)
+        # Short numbers are sorted much faster; only a text of millions of words needs long ones.
+        held = held.astype(np.int32) if len(begin) < 1 << 17 else held
+        held.sort()
+        new = np.append(True, held[1:] != held[:-1])[: len(held)]
+        seen += np.bincount(held[new] & (FEATURES - 1), minlength=FEATURES)
         passages += len(begin)
     yield pa.RecordBatch.from_arrays([pa.array(np.arange(FEATURES + 1)), pa.array(np.append(seen, passages))], ["feature", "n"])
 
@@ -171,25 +194,22 @@ class Items:
         rows = [space[f].sum(axis=0) for f in features]
         self.passages = _unit(np.array(rows, np.float32).reshape(-1, RANK)).T.copy()
         # Share of each passage's squared weight that a word has, in 255ths.
-        self.weight = np.zeros((len(features), FEATURES), np.uint8)
-        for row, f in zip(self.weight, features, strict=True):
-            weight = np.bincount(f, np.square(rarity[f]), FEATURES)
-            row[:] = np.ceil(255 * weight / max(weight.sum(), 1e-20))
-
-    def alike(self, place: np.ndarray, column: np.ndarray, begin: np.ndarray, end: np.ndarray, features: np.ndarray) -> np.ndarray:
-        """Which candidates hold enough of the item passage's weight in their own words."""
-        shared, weight = np.zeros(len(place), np.uint16), self.weight.ravel()
-        row = column * FEATURES
-        for step in range(2 * STEP_WORDS):
-            at = begin + step
-            inside = at < end
-            own = weight.take(row + features[np.where(inside, at, 0)].take(place))
-            shared += own * inside.take(place)
-        return shared >= 255 * SHARED_WEIGHT
+        self.weight = np.zeros((FEATURES, len(features)), np.uint16)
+        for column, f in enumerate(features):
+            own, weight = np.unique(f), np.bincount(f, np.square(rarity[f]), FEATURES)
+            self.weight[own, column] = np.ceil(255 * weight[own] / max(weight.sum(), 1e-20))
+        self.counts = [Counter(w.tolist()) for w in self.words]
+
+    def alike(self, features: np.ndarray, begin: np.ndarray, text: np.ndarray) -> np.ndarray:
+        """Which passages hold enough of each item passage's weight in their own words."""
+        return _pair_up(_step_sums(self.weight, features, begin), text) >= 255 * SHARED_WEIGHT
 
     def judge(self, item: int, text: np.ndarray) -> tuple[float, bool, bool]:
         """Share of the item's words found in order, whether its answer occurs, and whether it leaked."""
-        own, answer = self.words[item], self.answers[item]
+        own, answer, counts = self.words[item], self.answers[item], self.counts[item]
+        # The words found in any order are no fewer than those in order, and are counted faster.
+        if sum(counts[w] for w in counts.keys() & text.tolist()) < REWORDED * len(own):
+            return 0.0, False, False
         share = common_subsequence(own, text) / len(own)
         answered = False
         if share >= REWORDED and 0 < len(answer) <= len(text):
@@ -232,14 +252,10 @@ def _search(shared):
             if not len(begin) or not len(items.item):
                 continue
             features = _features(words)
-            passage = _step_sums(space, features, begin)
-            passage[:-1] += passage[1:] * (text[1:] == text[:-1])[:, None]
-            cosine = items.passages.T @ _unit(passage).T
-            column, place = np.divmod(np.flatnonzero(cosine >= COSINE), cosine.shape[1])
-            alike = items.alike(place, column, begin, words.first[text + 1], features)
-            place, column = place[alike], column[alike]
-            order = np.lexsort((column, place))
-            place, column = place[order], column[order]
+            passage = _pair_up(_step_sums(space, features, begin), text)
+            cosine = _unit(passage) @ items.passages
+            near = (cosine >= COSINE) & items.alike(features, begin, text)
+            place, column = np.divmod(np.flatnonzero(near), near.shape[1])
             best: dict[tuple[int, int], tuple] = {}
             for p, c in zip(place.tolist(), column.tolist(), strict=True):
                 key = (int(text[p]), int(items.item[c]))
@@ -248,7 +264,7 @@ def _search(shared):
                 margin = len(items.words[key[1]])
                 low = max(words.first[key[0]], begin[p] - margin)
                 high = min(words.first[key[0] + 1], begin[p] + 2 * STEP_WORDS + margin)
-                best[key] = (float(cosine[c, p]), *items.judge(key[1], words.hash[low:high]))
+                best[key] = (float(cosine[p, c]), *items.judge(key[1], words.hash[low:high]))
             leaks = [(*k, *v) for k, v in best.items() if v[3]]
             if leaks:
                 number, item, similarity, share, answered, _ = zip(*leaks, strict=True)

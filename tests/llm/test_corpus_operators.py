@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from adpulse.llm import domain_scores, language_id, token_archive
+from adpulse.llm import benchmark_leaks, domain_scores, language_id, token_archive
 from adpulse.llm.archive_fixity import audit_replicas, warc_records
 from adpulse.llm.benchmark_leaks import find_benchmark_leaks
 from adpulse.llm.domain_scores import score_by_domain
@@ -21,7 +21,7 @@ from adpulse.llm.page_text import extract_page_text, visible_text
 from adpulse.llm.repeated_passages import remove_repeated_passages
 from adpulse.llm.sequence_packing import Capacity, pack_sequences, plan_sequences
 from adpulse.llm.similar_vectors import similar_vectors
-from adpulse.llm.text_arrays import text_buffers
+from adpulse.llm.text_arrays import find_words, text_buffers
 from adpulse.llm.token_ids import PieceTokenizer, spaced_pieces, tokenizer_json, word_pieces
 
 DOCS = "doc_id long, text string, lang string, n_words string, bands int"
@@ -271,6 +271,16 @@ def test_items_with_half_of_their_words_are_found(spark, data_root):
     assert found.where("doc_id = item_id").count() >= 0.99 * len(leaks) > 100
 
 
+def test_only_texts_that_share_enough_words_are_compared_in_order(monkeypatch):
+    words = lambda text: find_words(*text_buffers(pa.array([text])), fold_case=True).hash
+    space, rarity = np.ones((benchmark_leaks.FEATURES, benchmark_leaks.RANK), np.float32), np.ones(benchmark_leaks.FEATURES)
+    items = benchmark_leaks.Items([1], ["a b c d e f g h a b"], None, space, rarity)
+    assert items.judge(0, words("x a b c d e f g h a b x")) == (1.0, True, True)
+    assert items.judge(0, words("a b c x f g h a b x")) == (0.8, True, True)
+    monkeypatch.setattr(benchmark_leaks, "common_subsequence", None)
+    assert items.judge(0, words("c d e f x y z c d e f")) == (0.0, False, False)
+
+
 def test_domain_scores_prefer_the_target(docs, spark):
     target = docs.where("doc_id % 12 = 1").select("doc_id")
     found = {r.doc_id: r for r in score_by_domain(docs, target).collect()}
