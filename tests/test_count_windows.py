@@ -8,6 +8,7 @@ from adpulse.functions.text import _plain_shortest
 from adpulse.operators import count_windows as cw
 from adpulse.operators import reports as rp
 from adpulse.operators.events import parse_lines
+from adpulse.streaming import count_window_table
 from adpulse.streaming.count_window_table import OPEN_WINDOW_SCHEMA, window_totals
 from tests.fixtures import NOW_MS, REPORT_LINES, WINDOW_SUMMARIES, window_lines_df
 from tests.helpers import many_ranges, rows_of_spark
@@ -144,3 +145,29 @@ def test_events_are_added_up_before_any_sort(spark):
         plan = found._jdf.queryExecution().sparkPlan().toString()
         below_sorted = plan.rpartition("SortAggregate")[2].partition("Join")[0]
         assert "HashAggregate" in below_sorted
+
+
+def test_open_windows_are_looked_up_by_ad_and_range(spark, monkeypatch):
+    """Events go on from their ad's open window, and are not joined to it one by one."""
+    given = []
+    number = count_window_table.number_within_key
+    monkeypatch.setattr(
+        count_window_table, "number_within_key", lambda df, *args, **how: given.append(df) or number(df, *args, **how)
+    )
+    scored = spark.createDataFrame(
+        [(seq, ad, seq, "c", Decimal(1)) for seq in range(10, 15) for ad in ("a", None, "new")],
+        "seq long, ad_id string, ts_ms long, category string, score decimal(11,9)",
+    )
+    opened = [("a", 4, 2, Decimal(7), 99, 9), (None, 1, 1, Decimal(5), 1, 11), ("idle", 0, 1, Decimal(1), 1, 1)]
+    opened = spark.createDataFrame(opened, OPEN_WINDOW_SCHEMA)
+    a = {("a", 4, 3, 8, 99, 10), ("a", 5, 3, 3, 13, 13), ("a", 6, 1, 1, 14, 14)}
+    new = {("new", 0, 3, 3, 12, 12), ("new", 1, 2, 2, 14, 14)}
+    all_of_null = {(None, 1, 3, 7, 11, 11), (None, 2, 3, 3, 14, 14)}
+    later_of_null = {(None, 1, 3, 7, 13, 13), (None, 2, 1, 1, 14, 14)}
+    for drop_replayed, of_null in ((False, all_of_null), (True, later_of_null)):
+        with many_ranges(spark):
+            found = window_totals(scored, opened, 3, drop_replayed=drop_replayed).collect()
+        totals = {(r.ad_id, r.window_no, r.n, int(r.score_sum), r.max_ts_ms, r.last_seq) for r in found}
+        assert totals == a | new | of_null
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in given]
+    assert plans and "Join" not in plans[0]
