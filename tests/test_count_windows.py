@@ -131,6 +131,24 @@ def test_ranges_do_not_grow_with_the_table(spark, monkeypatch):
         assert positions == {(ad, k): list(range(k)) for ad, k in sizes.items()}
 
 
+def test_few_events_are_dealt_to_ranges_in_one_task(spark, monkeypatch):
+    """However many events come in one task, each task that deals them holds few. The session keeps its settings."""
+    from adpulse.operators import numbering
+
+    monkeypatch.setattr(numbering, "DEFAULT_SPLIT_ROWS", 1_000)
+    monkeypatch.setattr(numbering, "SPLIT_BYTES", 16_000)
+    dealt = []
+    write = numbering.written_in_small_splits
+    monkeypatch.setattr(numbering, "written_in_small_splits", lambda df: dealt.append(write(df)) or dealt[-1])
+    before = spark.conf.getAll
+    events = spark.range(0, 20_000, 1, 1).select((F.col("id") % 3).cast("string").alias("ad_id"), F.col("id").alias("seq"))
+    found = numbering.number_within_key(events, "ad_id", "seq")
+    assert found.where(F.col(numbering.POSITION) == F.floor(F.col("seq") / 3)).count() == 20_000
+    in_task = dealt[0].groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in in_task) == 20_000 and max(r["count"] for r in in_task) <= 1_000
+    assert spark.conf.getAll == before
+
+
 def test_events_are_added_up_before_any_sort(spark):
     """Only totals are sorted to find a window's last category, which may be NULL."""
     event = "seq long, ad_id string, ts_ms long, category string, score decimal(11,9)"
